@@ -27,4 +27,4 @@ def file_date(file_path: str | Column) -> Column:
     """The ``YYYY-MM-DD`` date in the file name of a path, as a date; null when absent or impossible."""
     name = F.substring_index(_col(file_path), "/", -1)
     text = F.regexp_extract(name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))

@@ -1,0 +1,30 @@
+"""Joins with a dimension table whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast a dimension only up to this many rows (about 100 bytes each).
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
+
+    The count is an action on the small side only. Beyond the bound the join
+    stays a shuffle join, where adaptive execution still splits skewed keys.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large table with a keyed dimension, broadcasting the dimension when its size allows."""
+    return facts.join(bounded_broadcast(dimension, max_rows), on, how)

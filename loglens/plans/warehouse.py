@@ -58,6 +58,7 @@ class LogWarehouse:
         line_pattern: str | None = None,
         derive: dict[str, Column] | None = None,
         keep: list[str] | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """Distinct parsed records.
 
@@ -69,6 +70,8 @@ class LogWarehouse:
         collapsed, and ``keep`` names the only columns (besides the key) that
         go into the collapse; together they keep wide text such as the
         message out of the shuffle when a job needs only its measurements.
+        ``where`` filters records before the collapse; it must depend on the
+        line text only (never on host or arrival), so all copies agree.
         """
         pattern = line_pattern or (setting or self.setting(1)).line_pattern
         parsed = parse_logs(
@@ -77,6 +80,8 @@ class LogWarehouse:
         ).drop("value")
         if derive:
             parsed = parsed.withColumns(derive)
+        if where is not None:
+            parsed = parsed.where(where)
         if keep is not None:
             parsed = parsed.select("file_id", "line_no", *keep)
         return collapse_copies(parsed)
