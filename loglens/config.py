@@ -7,6 +7,7 @@ analyzer's configuration; results only agree with it when they are unchanged.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -59,3 +60,24 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "loglens-output")
     return os.path.join(root.rstrip("/"), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``loglens`` importable in Python workers (for pandas-backed steps).
+
+    The package is zipped once per Spark application and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="loglens-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "loglens"), "zip", root_dir=os.path.dirname(package_dir), base_dir="loglens"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

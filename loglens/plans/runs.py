@@ -62,7 +62,7 @@ def current_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs per host and current status: count, resumed runs and mean duration of finished runs."""
     states = run_states(LogWarehouse(spark, tables_dir).table("analysis_runs"))
-    seconds = F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at"))
     return states.groupBy("host", "status").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count("resumed_from").alias("resumed"),
