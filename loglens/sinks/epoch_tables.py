@@ -1,0 +1,80 @@
+"""Tables versioned by streaming epoch, for exactly-once updates from ``foreachBatch``.
+
+``EpochTables(spark, path)`` keeps named tables under ``path/<name>/``. Each
+write goes to ``<name>/epoch=<e>/attempt=<a>/`` and becomes visible when its
+marker ``_commits/<name>/epoch=<e>/attempt=<a>/`` is written. A replayed
+epoch finds its marker and skips the write, so a restart never applies a
+batch twice; a write stopped half-way is never visible. Nothing is
+overwritten or deleted.
+
+State tables (running counts) are read as the latest committed version
+before an epoch; append tables (alerts, late records) as the union of all
+committed versions.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglens.sinks.files import exists
+
+
+@dataclass
+class EpochTables:
+    spark: SparkSession
+    path: str
+
+    def _marker_root(self, name: str) -> str:
+        return os.path.join(self.path, "_commits", name)
+
+    def _data_dir(self, name: str, epoch: int, attempt: str) -> str:
+        return os.path.join(self.path, name, f"epoch={epoch}", f"attempt={attempt}")
+
+    def commits(self, name: str) -> list[tuple[int, str]]:
+        """Committed ``(epoch, attempt)`` pairs of a table, one small row per epoch."""
+        root = self._marker_root(name)
+        if not exists(self.spark, root):
+            return []
+        rows = self.spark.read.schema("committed_at timestamp_ntz, epoch long, attempt string").parquet(root).collect()
+        return sorted((int(r["epoch"]), r["attempt"]) for r in rows)
+
+    def is_committed(self, name: str, epoch: int) -> bool:
+        return any(e == epoch for e, _ in self.commits(name))
+
+    def write(self, name: str, epoch: int, df: DataFrame) -> bool:
+        """Write ``df`` as epoch ``epoch`` of ``name``; False when that epoch is already committed."""
+        if self.is_committed(name, epoch):
+            return False
+        attempt = uuid.uuid4().hex[:12]
+        df.write.parquet(self._data_dir(name, epoch, attempt))
+        self.spark.range(1).select(F.localtimestamp().alias("committed_at")).write.parquet(
+            os.path.join(self._marker_root(name), f"epoch={epoch}", f"attempt={attempt}")
+        )
+        return True
+
+    def latest(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        """The newest committed version (older than ``before`` when given), or an empty table."""
+        pairs = [(e, a) for e, a in self.commits(name) if before is None or e < before]
+        if not pairs:
+            return self.spark.createDataFrame([], schema)
+        e, a = pairs[-1]
+        return self.spark.read.schema(schema).parquet(self._data_dir(name, e, a))
+
+    def version(self, name: str, schema: str, epoch: int) -> DataFrame:
+        """The committed version written by ``epoch``."""
+        for e, a in self.commits(name):
+            if e == epoch:
+                return self.spark.read.schema(schema).parquet(self._data_dir(name, e, a))
+        return self.spark.createDataFrame([], schema)
+
+    def union(self, name: str, schema: str) -> DataFrame:
+        """All committed versions together (for append tables)."""
+        paths = [self._data_dir(name, e, a) for e, a in self.commits(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
