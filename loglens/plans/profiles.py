@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import hour_bucket, is_valid_clock
 from loglens.functions.text import message_length
 from loglens.operators.dedup import collapse_copies
-from loglens.plans.records_sql import RECORDS_CTE
+from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
 
 
@@ -251,3 +251,34 @@ per_logger AS (SELECT logger, CAST(count(*) AS BIGINT) AS error_count FROM measu
 ranked AS (SELECT logger, error_count, CAST(rank() OVER (ORDER BY error_count DESC) AS INTEGER) AS rank FROM per_logger)
 SELECT * FROM ranked WHERE error_count >= (SELECT min(error_count) FROM (SELECT error_count FROM per_logger ORDER BY error_count DESC LIMIT 10))
 """
+
+DAILY_LEVEL_COUNTS_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE}
+SELECT f.log_date, m.level, CAST(count(*) AS BIGINT) AS message_count
+FROM measured m LEFT JOIN files f USING (file_id) GROUP BY f.log_date, m.level
+"""
+
+HOST_LEVEL_COUNTS_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE},
+c AS (
+  SELECT coalesce(m.host, f.file_host) AS host, m.level, CAST(count(*) AS BIGINT) AS message_count
+  FROM measured m LEFT JOIN files f USING (file_id) GROUP BY 1, 2
+)
+SELECT host, level, message_count, message_count / sum(message_count) OVER (PARTITION BY host) AS share FROM c
+"""
+
+LEVEL_COUNT_ROLLUP_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE}
+SELECT f.log_date, m.hour, m.level,
+       CAST(bit_count(GROUPING(f.log_date, m.hour, m.level)) AS INTEGER) AS grouping_level,
+       CAST(count(*) AS BIGINT) AS message_count
+FROM measured m JOIN files f USING (file_id)
+GROUP BY ROLLUP (f.log_date, m.hour, m.level)
+"""
+
+HOST_DAILY_VOLUME_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE}
+SELECT coalesce(l.host, f.file_host) AS host, f.log_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(octet_length(encode(l.value)) + 1) AS BIGINT) AS bytes, CAST(sum(l.copies - 1) AS BIGINT) AS copies
+FROM lines l LEFT JOIN files f USING (file_id) GROUP BY 1, 2
+"""

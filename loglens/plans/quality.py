@@ -9,6 +9,7 @@ from loglens.functions.clock import event_time, is_valid_clock
 from loglens.operators.dedup import collapse_copies
 from loglens.operators.joins import join_dimension
 from loglens.operators.parse import line_matches, record_fields
+from loglens.plans.records_sql import FILES_CTE, LINE_PATTERN_RE2, RECORDS_CTE, TIMED_CTE
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
 
 
@@ -107,3 +108,39 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         F.col("q")[1].cast("double").alias("p95"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+# DuckDB statements of what these jobs return.
+
+PER_FILE_PARSE_STATS_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE},
+flags AS (
+  SELECT file_id, line_no, copies, regexp_matches(value, '{LINE_PATTERN_RE2}') AS parsed,
+         regexp_matches(value, '{LINE_PATTERN_RE2}')
+           AND NOT regexp_matches(regexp_extract(value, '{LINE_PATTERN_RE2}', 1),
+                                  '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}}$') AS bad_clock
+  FROM lines
+)
+SELECT g.file_id, f.log_date, f.file_path IS NOT NULL AS listed, CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed,
+       CAST(count(*) FILTER (WHERE NOT parsed) AS BIGINT) AS unparsed,
+       CAST(count(*) FILTER (WHERE bad_clock) AS BIGINT) AS bad_clock
+FROM flags g LEFT JOIN files f USING (file_id) GROUP BY g.file_id, f.log_date, f.file_path
+"""
+
+MANIFEST_RECONCILIATION_SQL = f"""
+WITH {FILES_CTE},
+shipped AS (SELECT file_id, count(*) AS line_rows FROM log_lines GROUP BY file_id)
+SELECT coalesce(s.file_id, f.file_id) AS file_id,
+       CASE WHEN f.file_id IS NULL THEN 'unlisted' ELSE 'empty' END AS problem,
+       f.file_path, CAST(coalesce(s.line_rows, 0) AS BIGINT) AS line_rows
+FROM shipped s FULL OUTER JOIN files f USING (file_id)
+WHERE s.file_id IS NULL OR f.file_id IS NULL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE}, {TIMED_CTE}
+SELECT file_id, line_no, event_time, first_received_at AS arrived_at,
+       CAST(floor(epoch_us(first_received_at - event_time) / 1e6) AS BIGINT) AS delay_seconds
+FROM timed WHERE epoch_us(first_received_at - event_time) > 3600000000
+"""

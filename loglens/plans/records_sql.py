@@ -37,3 +37,40 @@ measured AS (
   FROM records
 )
 """
+
+# One row per listed file with its path, host and the date in its file name.
+FILES_CTE = """
+files AS (
+  SELECT file_id, file_path, file_host,
+         try_strptime(regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')::DATE AS log_date
+  FROM (SELECT file_id, min(file_path) AS file_path, max(host) AS file_host FROM log_files GROUP BY file_id)
+)
+"""
+
+# Records with a valid clock in listed files, with event time and host (file's, else line's).
+TIMED_CTE = """
+timed AS (
+  SELECT m.*, f.log_date, coalesce(f.file_host, m.host) AS ev_host,
+         f.log_date + CAST(m.log_time AS TIME) AS event_time
+  FROM measured m JOIN files f USING (file_id)
+  WHERE m.valid_clock AND f.log_date IS NOT NULL
+)
+"""
+
+# Current state of each analysis run from its status log.
+RUN_STATES_CTE = """
+run_rows AS (SELECT DISTINCT run_id, setting_id, host, output_path, status, updated_at, resumed_from FROM analysis_runs),
+run_states AS (
+  SELECT run_id, max(host) AS host, max(setting_id) AS setting_id,
+         arg_max(status, (updated_at, status <> 'RUNNING')) AS status,
+         min(updated_at) AS started_at,
+         arg_max(updated_at, (updated_at, status <> 'RUNNING')) AS last_at,
+         max(resumed_from) AS resumed_from
+  FROM run_rows GROUP BY run_id
+),
+runs AS (
+  SELECT run_id, host, setting_id, status, started_at,
+         CASE WHEN status <> 'RUNNING' THEN last_at END AS finished_at, resumed_from
+  FROM run_states
+)
+"""

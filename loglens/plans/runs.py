@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.config import PART_FILE, REPORT_NAMES, fresh_output_dir
 from loglens.functions.reports import HOURLY_REPORT_LINE, report_count, report_key, valid_report_line
+from loglens.plans.records_sql import RUN_STATES_CTE
 from loglens.plans.warehouse import LogWarehouse
 
 FINAL_STATUSES = ("SUCCEEDED", "FAILED", "STOPPED")
@@ -189,3 +190,83 @@ def report_copy_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = ["run_id", "report", "file_name", "line_no"]
     both = part_per_copy.join(copies, key, "full_outer")
     return both.where(~F.col("part_value").eqNullSafe(F.col("copy_value"))).select(*key, "part_value", "copy_value")
+
+
+# DuckDB statements of what these jobs return.
+
+CURRENT_RUN_STATUS_SQL = f"""
+WITH {RUN_STATES_CTE}
+SELECT run_id, host, setting_id, status, started_at, finished_at, resumed_from FROM runs
+"""
+
+RUN_STATUS_SUMMARY_SQL = f"""
+WITH {RUN_STATES_CTE}
+SELECT host, status, CAST(count(*) AS BIGINT) AS runs, CAST(count(resumed_from) AS BIGINT) AS resumed,
+       avg(epoch_us(finished_at - started_at) / 1e6) AS avg_seconds
+FROM runs GROUP BY host, status
+"""
+
+RUNS_AWAITING_RESUME_SQL = f"""
+WITH {RUN_STATES_CTE},
+present AS (
+  SELECT run_id, count(DISTINCT report) AS n FROM saved_reports
+  WHERE file_name = 'part-r-00000' AND report IN ('task1', 'task2Intermediate', 'task2', 'task3', 'task4')
+  GROUP BY run_id
+)
+SELECT r.run_id, r.host, r.setting_id, r.finished_at AS stopped_at, CAST(5 - coalesce(p.n, 0) AS INTEGER) AS missing_reports
+FROM runs r LEFT JOIN present p USING (run_id)
+WHERE r.status = 'STOPPED' AND r.run_id NOT IN (SELECT resumed_from FROM analysis_runs WHERE resumed_from IS NOT NULL)
+"""
+
+CHOSEN_RUNS_CTE = f"""
+{RUN_STATES_CTE},
+chosen AS (SELECT host, arg_max(run_id, (finished_at, run_id)) AS run_id FROM runs WHERE status = 'SUCCEEDED' GROUP BY host),
+part AS (SELECT DISTINCT ON (run_id, report, line_no) * FROM saved_reports WHERE file_name = 'part-r-00000')
+"""
+
+LATEST_SUCCESSFUL_REPORTS_SQL = f"""
+WITH {CHOSEN_RUNS_CTE}
+SELECT c.host, c.run_id, p.report, split_part(p.value, ',', 1) AS key,
+       CAST(sum(CAST(split_part(p.value, ',', 2) AS BIGINT)) AS BIGINT) AS count
+FROM part p JOIN chosen c USING (run_id)
+WHERE regexp_matches(p.value, '^[^,\\s]+,-?[0-9]+$') AND try_cast(split_part(p.value, ',', 2) AS BIGINT) IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+MERGE_SAVED_HOURLY_REPORTS_SQL = f"""
+WITH {CHOSEN_RUNS_CTE}
+SELECT split_part(p.value, ',', 1) AS hour, CAST(sum(CAST(split_part(p.value, ',', 2) AS BIGINT)) AS BIGINT) AS error_count,
+       CAST(count(DISTINCT p.run_id) AS BIGINT) AS hosts
+FROM part p JOIN chosen c USING (run_id)
+WHERE p.report = 'task2Intermediate' AND regexp_matches(p.value, '^[0-9]{{2}},[0-9]+$')
+GROUP BY 1
+"""
+
+READ_SAVED_REPORTS_SQL = """
+SELECT run_id, report, file_name, line_no, split_part(value, ',', 1) AS key, CAST(split_part(value, ',', 2) AS BIGINT) AS count
+FROM (SELECT DISTINCT ON (run_id, report, file_name, line_no) * FROM saved_reports)
+WHERE regexp_matches(value, '^[^,\\s]+,-?[0-9]+$') AND try_cast(split_part(value, ',', 2) AS BIGINT) IS NOT NULL
+"""
+
+RANK_SAVED_HOURLY_REPORTS_SQL = """
+WITH part AS (SELECT DISTINCT ON (run_id, report, line_no) * FROM saved_reports
+              WHERE file_name = 'part-r-00000' AND report = 'task2Intermediate'),
+h AS (
+  SELECT run_id, split_part(value, ',', 1) AS hour, CAST(sum(CAST(split_part(value, ',', 2) AS BIGINT)) AS BIGINT) AS error_count
+  FROM part WHERE regexp_matches(value, '^[0-9]{2},-?[0-9]+$') GROUP BY 1, 2
+)
+SELECT run_id, hour, error_count,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY error_count DESC, hour) AS INTEGER) AS rank
+FROM h
+"""
+
+REPORT_COPY_MISMATCHES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM saved_reports),
+part AS (SELECT run_id, report, line_no, value AS part_value FROM s WHERE file_name = 'part-r-00000'),
+cp AS (SELECT run_id, report, file_name, line_no, value AS copy_value FROM s WHERE file_name <> 'part-r-00000'),
+files AS (SELECT DISTINCT run_id, report, file_name FROM cp),
+pe AS (SELECT p.*, f.file_name FROM part p JOIN files f USING (run_id, report))
+SELECT run_id, report, file_name, line_no, part_value, copy_value
+FROM pe FULL OUTER JOIN cp USING (run_id, report, file_name, line_no)
+WHERE part_value IS DISTINCT FROM copy_value
+"""

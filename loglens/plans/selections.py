@@ -18,7 +18,7 @@ from loglens.operators.dedup import collapse_copies
 from loglens.operators.filters import in_interval, message_matches
 from loglens.operators.joins import join_dimension
 from loglens.operators.parse import line_matches, parse_logs
-from loglens.plans.records_sql import RECORDS_CTE
+from loglens.plans.records_sql import FILES_CTE, LINE_PATTERN_RE2, RECORDS_CTE
 from loglens.plans.warehouse import LogWarehouse
 
 RECORD_COLUMNS = ["file_id", "line_no", "log_time", "thread", "level", "logger", "message"]
@@ -177,3 +177,26 @@ SELECT file_id, line_no, max(host) AS host, any_value(value) AS value,
        min(received_at) AS first_received_at, CAST(count(*) AS BIGINT) AS copies
 FROM log_lines GROUP BY file_id, line_no
 """
+
+CANONICAL_LOG_LINES_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT file_id, line_no, printf('%s [%s] %-5s %s$ - %s', log_time, thread, level, logger, message) AS line FROM records
+"""
+
+RECORDS_MATCHING_TOKEN_PATTERN_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT file_id, line_no, level, message FROM records
+WHERE regexp_matches(message, '([a-c][e-g][0-3]|[A-Z][5-9][f-w]){{5,15}}')
+"""
+
+QUARANTINE_UNPARSED_LINES_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT file_id, line_no, value FROM lines WHERE NOT regexp_matches(value, '{LINE_PATTERN_RE2}')
+"""
+
+READ_LOG_LINES_SQL = f"""
+WITH {FILES_CTE}
+SELECT l.file_id, l.line_no, f.file_path, f.log_date, coalesce(l.host, f.file_host) AS host,
+       regexp_replace(regexp_replace(l.value, '^\\x{{FEFF}}', ''), '\\r$', '') AS value, l.received_at
+FROM log_lines l LEFT JOIN files f USING (file_id)
+"""

@@ -156,6 +156,26 @@ def as_report_rows(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def run_reports_on_text(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    setting: AnalysisSetting | None = None,
+) -> dict[str, DataFrame]:
+    """The whole analysis run over raw text log files.
+
+    Lines read from text have no identity beyond their content, so every
+    line counts (there are no copies to collapse). Produces and writes the
+    five reports under ``output_path`` and returns them as read back.
+    """
+    from loglens.operators.parse import parse_logs
+    from loglens.sources.text import read_log_lines
+
+    setting = setting or AnalysisSetting()
+    records = parse_logs(read_log_lines(spark, input_path), setting.line_pattern).withColumns(summary_columns(setting))
+    return run_reports(spark, report_summary(records), output_path)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables, one per report.
 
