@@ -30,24 +30,23 @@ def collapse_copies(
 ) -> DataFrame:
     """One row per key.
 
-    Columns derived from the line text take any copy's value (they agree);
-    ``host`` takes a non-null value when any copy has one; ``received_at``
-    becomes the earliest arrival, renamed ``first_received_at``; ``copies``
-    (when named) counts the rows of the key.
+    Columns derived from the line text are the same in every copy, so they
+    join the key as grouping columns: the collapse stays a hash aggregate
+    (no sort) and its partial step merges copies before the shuffle.
+    ``host`` takes a non-null value when any copy has one (a string maximum,
+    which Spark computes by sorting, so callers keep ``host`` only when they
+    need it); ``received_at`` becomes the earliest arrival, renamed
+    ``first_received_at``; ``copies`` (when named) counts the rows of the key.
     """
     key = list(key)
+    derived = [c for c in df.columns if c not in key and c not in (host_col, received_col)]
     aggs = []
-    for c in df.columns:
-        if c in key:
-            continue
-        if c == host_col:
-            aggs.append(F.max(c).alias(c))
-        elif c == received_col:
-            aggs.append(F.min(c).alias("first_received_at"))
-        else:
-            aggs.append(F.any_value(c).alias(c))
+    if host_col in df.columns:
+        aggs.append(F.max(host_col).alias(host_col))
+    if received_col in df.columns:
+        aggs.append(F.min(received_col).alias("first_received_at"))
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
     if not aggs:
-        return df.select(*key).distinct()
-    return df.groupBy(*key).agg(*aggs)
+        return df.select(*key, *derived).distinct()
+    return df.groupBy(*key, *derived).agg(*aggs)

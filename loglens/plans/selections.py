@@ -46,7 +46,7 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records parsed with setting 1's layout; lines that do not fit are dropped."""
-    return LogWarehouse(spark, tables_dir).records().select(*RECORD_COLUMNS)
+    return LogWarehouse(spark, tables_dir).records(keep=RECORD_COLUMNS[2:]).select(*RECORD_COLUMNS)
 
 
 def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,9 @@ def quarantine_unparsed_lines(spark: SparkSession, tables_dir: str, output_path:
 
 def error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose level is exactly ERROR."""
-    recs = LogWarehouse(spark, tables_dir).records(where=F.col("level") == "ERROR")
+    recs = LogWarehouse(spark, tables_dir).records(
+        keep=["log_time", "thread", "logger", "message"], where=F.col("level") == "ERROR"
+    )
     return recs.select("file_id", "line_no", "log_time", "thread", "logger", "message")
 
 
@@ -98,7 +100,7 @@ def records_matching_token_pattern(spark: SparkSession, tables_dir: str) -> Data
     """Records whose message contains an instance of setting 2's message pattern (the injected tokens)."""
     wh = LogWarehouse(spark, tables_dir)
     pattern = wh.setting(2).message_pattern
-    recs = wh.records(where=message_matches("message", pattern))
+    recs = wh.records(keep=["level", "message"], where=message_matches("message", pattern))
     return recs.select("file_id", "line_no", "level", "message")
 
 
@@ -106,13 +108,13 @@ def records_in_time_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a valid clock strictly inside setting 1's interval."""
     wh = LogWarehouse(spark, tables_dir)
     s = wh.setting(1)
-    recs = wh.records(s, where=in_interval("log_time", s.start_time, s.end_time))
+    recs = wh.records(s, keep=["log_time", "level", "message"], where=in_interval("log_time", s.start_time, s.end_time))
     return recs.select("file_id", "line_no", "log_time", "level", "message")
 
 
 def invalid_clock_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose time of day is impossible (hour above 23, minute or second above 59)."""
-    recs = LogWarehouse(spark, tables_dir).records(where=~is_valid_clock("log_time"))
+    recs = LogWarehouse(spark, tables_dir).records(keep=["log_time", "level"], where=~is_valid_clock("log_time"))
     return recs.select("file_id", "line_no", "log_time", "level")
 
 
@@ -140,7 +142,7 @@ def recover_rejected_lines(spark: SparkSession, tables_dir: str, lenient_setting
     strict = wh.setting(1).line_pattern
     lenient = wh.setting(lenient_setting).line_pattern
     rejected = wh.shipped_lines().select("file_id", "line_no", "value").where(~line_matches("value", strict))
-    recovered = parse_logs(rejected, lenient).drop("value")
+    recovered = parse_logs(rejected, lenient).drop("value").select(*RECORD_COLUMNS)
     return collapse_copies(recovered).select(*RECORD_COLUMNS)
 
 
