@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sinks.files import exists
+from loglens.sinks.files import committed_attempts
 
 
 @dataclass
@@ -36,12 +36,8 @@ class EpochTables:
         return os.path.join(self.path, name, f"epoch={epoch}", f"attempt={attempt}")
 
     def commits(self, name: str) -> list[tuple[int, str]]:
-        """Committed ``(epoch, attempt)`` pairs of a table, one small row per epoch."""
-        root = self._marker_root(name)
-        if not exists(self.spark, root):
-            return []
-        rows = self.spark.read.schema("committed_at timestamp_ntz, epoch long, attempt string").parquet(root).collect()
-        return sorted((int(r["epoch"]), r["attempt"]) for r in rows)
+        """Committed ``(epoch, attempt)`` pairs of a table, from a listing of its markers."""
+        return sorted((int(e), a) for e, a in committed_attempts(self.spark, self._marker_root(name), "epoch"))
 
     def is_committed(self, name: str, epoch: int) -> bool:
         return any(e == epoch for e, _ in self.commits(name))

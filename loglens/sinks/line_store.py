@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import LINE_KEY, collapse_copies
-from loglens.sinks.files import exists
+from loglens.sinks.files import committed_attempts, exists
 
 STORE_SCHEMA = "file_id long, line_no long, host string, value string, stored_at timestamp_ntz"
 
@@ -37,21 +37,16 @@ class LineStore:
     def _dir(self, kind: str, batch: str, attempt: str) -> str:
         return os.path.join(self.path, kind, f"batch={batch}", f"attempt={attempt}")
 
-    def commits(self) -> DataFrame:
-        """Committed ``batch, attempt`` pairs (one row per merged batch)."""
-        folder = os.path.join(self.path, "_commits")
-        if not exists(self.spark, folder):
-            return self.spark.createDataFrame([], "batch string, attempt string")
-        return self.spark.read.schema("committed_at timestamp_ntz, batch string, attempt string").parquet(folder)
+    def commit_pairs(self) -> list[tuple[str, str]]:
+        """Committed ``(batch, attempt)`` pairs, from a listing of the commit markers."""
+        return committed_attempts(self.spark, os.path.join(self.path, "_commits"), "batch")
 
     def committed_batches(self) -> list[str]:
-        """Names of merged batches; one small row each."""
-        return sorted(r["batch"] for r in self.commits().select("batch").distinct().collect())
+        """Names of merged batches."""
+        return sorted({b for b, _ in self.commit_pairs()})
 
     def _committed_paths(self, kind: str) -> list[str]:
-        pairs = self.commits().collect()
-        paths = [self._dir(kind, r["batch"], r["attempt"]) for r in pairs]
-        return [p for p in paths if exists(self.spark, p)]
+        return [self._dir(kind, b, a) for b, a in self.commit_pairs()]
 
     def read(self) -> DataFrame:
         """The store: one row per key with ``host, value, stored_at``."""
@@ -76,9 +71,9 @@ class LineStore:
 
     def inserted(self, batch: str) -> DataFrame:
         """Lines first stored by a merged batch: ``file_id, line_no, host, value, stored_at``."""
-        for r in self.commits().where(F.col("batch") == batch).collect():
-            path = self._dir("data", r["batch"], r["attempt"])
-            if exists(self.spark, path):
+        for b, a in self.commit_pairs():
+            path = self._dir("data", b, a)
+            if b == batch and exists(self.spark, path):
                 return self.spark.read.schema(STORE_SCHEMA).parquet(path)
         return self.spark.createDataFrame([], STORE_SCHEMA)
 
