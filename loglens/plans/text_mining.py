@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import mask_digits, message_length
 from loglens.operators.filters import message_matches
+from loglens.operators.joins import join_dimension
+from loglens.operators.parse import parse_logs
 from loglens.operators.sketches import heavy_hitters
 from loglens.plans.records_sql import RECORDS_CTE
 from loglens.plans.warehouse import LogWarehouse
@@ -102,16 +104,27 @@ def stratified_line_sample(
     A record is kept when a hash of ``(seed, file_id, line_no)`` falls below
     ``fraction``, so the sample does not depend on partitioning. A level with
     no kept record contributes its record with the smallest hash.
+
+    The per-level check needs no collapse of copies (copies share their
+    hash), so it is a plain hash aggregate over the parsed lines; its one row
+    per level is then broadcast, after a size check, into the sampling pass.
     """
-    recs = LogWarehouse(spark, tables_dir).records(keep=["level", "message"])
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "file_id", "line_no"), 11).cast("double") / float(1 << 53)
-    scored = recs.withColumn("u", u)
-    picked = scored.where(F.col("u") < fraction).select("file_id", "line_no", "level", "message")
-    per_level = scored.groupBy("level").agg(
-        F.count_if(F.col("u") < fraction).alias("kept"), F.min_by(F.struct("file_id", "line_no", "message"), "u").alias("r")
+    wh = LogWarehouse(spark, tables_dir)
+    setting = wh.setting(1)
+
+    def score(df):
+        u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "file_id", "line_no"), 11).cast("double") / float(1 << 53)
+        return df.withColumn("u", u)
+
+    lines = score(parse_logs(wh.shipped_lines().select("file_id", "line_no", "value"), setting.line_pattern))
+    per_level = lines.groupBy("level").agg(
+        F.max((F.col("u") < fraction).cast("int")).alias("any_kept"), F.min("u").alias("min_u")
+    )
+    recs = score(wh.records(setting, keep=["level", "message"]))
+    chosen = join_dimension(recs, per_level, "level", "inner").where(
+        (F.col("u") < fraction) | ((F.col("any_kept") == 0) & (F.col("u") == F.col("min_u")))
     )
-    fallback = per_level.where(F.col("kept") == 0).select("r.file_id", "r.line_no", "level", "r.message")
-    return picked.unionByName(fallback)
+    return chosen.select("file_id", "line_no", "level", "message")
 
 
 # DuckDB statements of what some of these jobs return.
