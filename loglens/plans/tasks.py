@@ -262,6 +262,48 @@ def rank_rows(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("rank", F.row_number().over(w))
 
 
+def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five reports for every host at once: ``host, report, key, value``.
+
+    An analysis run covers one host's logs; this produces every host's run
+    from a single scan. The host is the line's own, else its file's. The
+    summary gains a host column, so it stays a few hundred rows per host and
+    level, and the per-host reports are roll-ups of it.
+    """
+    from loglens.plans.warehouse import with_file_facts
+
+    wh = LogWarehouse(spark, tables_dir)
+    setting = wh.setting(1)
+    records = wh.records(
+        setting,
+        derive=summary_columns(setting),
+        keep=["level", "hour", "matches", "inside", "length", "host"],
+    )
+    per_file = records.groupBy("file_id", "host", "level", "hour", "matches", "inside").agg(
+        F.count(F.lit(1)).alias("n"), F.max("length").alias("max_length")
+    )
+    hosted = with_file_facts(per_file, wh.manifest().select("file_id", "file_host")).withColumn(
+        "host", F.coalesce("host", "file_host")
+    )
+    summary = hosted.groupBy("host", "level", "hour", "matches", "inside").agg(
+        F.sum("n").cast("long").alias("n"), F.max("max_length").alias("max_length")
+    )
+    matching = summary.where("matches")
+    hourly = matching.where(F.col("level") == "ERROR").groupBy("host", "hour").agg(F.sum("n").alias("v"))
+    parts = [
+        ("task1", matching.where("inside").groupBy("host", F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
+        ("task2Intermediate", hourly.withColumnRenamed("hour", "key")),
+        ("task2", hourly.withColumnRenamed("hour", "key")),
+        ("task3", summary.groupBy("host", F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
+        ("task4", matching.groupBy("host", F.col("level").alias("key")).agg(F.max("max_length").alias("v"))),
+    ]
+    out = None
+    for name, df in parts:
+        rows = df.select("host", F.lit(name).alias("report"), "key", F.col("v").cast("long").alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # DuckDB statements of what the report jobs return, over views named after the tables.
 
 LEVEL_COUNTS_SQL = f"""
@@ -297,3 +339,16 @@ UNION ALL SELECT 'task2', key, value FROM hourly
 UNION ALL SELECT 'task3', level, CAST(count(*) AS BIGINT) FROM measured GROUP BY level
 UNION ALL SELECT 'task4', level, max(length) FROM measured WHERE matches GROUP BY level
 """
+
+HOST_RUN_REPORTS_SQL = f"""
+WITH {RECORDS_CTE},
+files AS (SELECT file_id, max(host) AS file_host FROM log_files GROUP BY file_id),
+m AS (SELECT coalesce(r.host, f.file_host) AS h, r.* EXCLUDE (host) FROM measured r LEFT JOIN files f USING (file_id)),
+hourly AS (SELECT h, hour AS key, CAST(count(*) AS BIGINT) AS value FROM m WHERE matches AND level = 'ERROR' GROUP BY h, hour)
+SELECT h AS host, 'task1' AS report, level AS key, CAST(count(*) AS BIGINT) AS value FROM m
+  WHERE matches AND valid_clock AND log_time > '11:02:53.641' AND log_time < '23:02:53.767' GROUP BY h, level
+UNION ALL SELECT h, 'task2Intermediate', key, value FROM hourly
+UNION ALL SELECT h, 'task2', key, value FROM hourly
+UNION ALL SELECT h, 'task3', level, CAST(count(*) AS BIGINT) FROM m GROUP BY h, level
+UNION ALL SELECT h, 'task4', level, max(length) FROM m WHERE matches GROUP BY h, level
+"""

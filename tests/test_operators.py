@@ -138,3 +138,27 @@ def test_results_do_not_depend_on_partitioning(spark, edge_logs):
     one = as_dict(A.level_counts(edge_logs.repartition(1)))
     many = as_dict(A.level_counts(edge_logs.repartition(7)))
     assert one == many
+
+
+def test_reports_over_raw_text_files(spark, tmp_path):
+    import gzip
+
+    from loglens.plans.tasks import run_reports_on_text
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    half = len(EDGE_LINES) // 2
+    (logs / "a.log").write_text("\n".join(EDGE_LINES[:half]) + "\n", encoding="utf-8")
+    with gzip.open(logs / "b.log.gz", "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(EDGE_LINES[half:]) + "\n")
+    out = tmp_path / "reports"
+    reports = run_reports_on_text(spark, str(logs), str(out))
+    want = EXPECTED[WORD_PATTERN]
+    assert as_dict(reports["task1"]) == want["A1"]
+    assert as_dict(reports["task2Intermediate"]) == want["A2"]
+    assert as_dict(reports["task3"]) == want["A3"]
+    assert as_dict(reports["task4"]) == want["A4"]
+    ranked = spark.read.text(str(out / "task2")).collect()
+    assert [tuple(r.value.split(",")) for r in ranked] == [(h, str(n)) for h, n in want["O1"]]
+    keys = [r.value.split(",")[0] for r in spark.read.text(str(out / "task3")).collect()]
+    assert keys == sorted(keys)
