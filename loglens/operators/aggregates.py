@@ -7,7 +7,7 @@ Counts are 64-bit. A key with no record has no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_END_TIME, DEFAULT_START_TIME, WORD_PATTERN
@@ -55,8 +55,6 @@ def rank_error_hours(hourly: DataFrame, with_rank: bool = False) -> DataFrame:
     ordered = hourly.orderBy(F.desc("error_count"), F.asc("hour"))
     if not with_rank:
         return ordered
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("error_count"), F.asc("hour"))
     return hourly.withColumn("rank", F.row_number().over(w)).orderBy("rank")
 

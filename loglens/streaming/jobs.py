@@ -29,7 +29,7 @@ from loglens.functions.clock import event_time, is_valid_clock
 from loglens.functions.lines import strip_line
 from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs, unparsed_lines
-from loglens.plans.tasks import REPORT_NAMES, report_order, reports_from_summary, summary_columns
+from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, reports_from_summary, summary_columns
 from loglens.sinks.epoch_tables import EpochTables
 from loglens.sinks.line_store import LineStore
 from loglens.sinks.reports import read_report, write_report
@@ -298,8 +298,6 @@ def run_reports_handler(setting: AnalysisSetting, reports_root: str) -> Handler:
 
 def current_reports(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
     """The latest written version of each report, read back from its CSV files."""
-    from loglens.plans.tasks import REPORT_COLUMNS
-
     rows = state_tables(spark, work_dir).latest("report_version", REPORT_VERSION_SCHEMA).collect()
     if not rows:
         return {}
