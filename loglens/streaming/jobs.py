@@ -189,7 +189,7 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: DataFrame, allowed_
         )
         inc = (
             timed.where(F.col("delay_us") <= allowed_us)
-            .groupBy("host", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"))
+            .groupBy("host", F.window("event_time", "1 hour")["start"].alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("errors"))
         )
         prev_open = tables.latest("open", OPEN_SCHEMA, before=epoch)
