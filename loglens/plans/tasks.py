@@ -210,10 +210,39 @@ def resume_log_reports_after_stop(
     return as_report_rows(run_reports(spark, summary, out, resume=True))
 
 
+def report_records(warehouse: LogWarehouse, setting: AnalysisSetting, name: str) -> DataFrame:
+    """The narrowest records one report needs, filtered before copies collapse.
+
+    Each report derives only its own columns (task3 never measures a
+    message), and filters that depend on the line text run before the
+    collapse shuffle, so only records the report counts cross it.
+    """
+    matches = message_matches("message", setting.message_pattern)
+    if name == "task1":
+        inside = in_interval("log_time", setting.start_time, setting.end_time)
+        return warehouse.records(setting, keep=["level"], where=matches & inside)
+    if name in ("task2Intermediate", "task2"):
+        return warehouse.records(
+            setting, derive={"hour": hour_bucket("log_time")}, keep=["hour"], where=(F.col("level") == "ERROR") & matches
+        )
+    if name == "task3":
+        return warehouse.records(setting, keep=["level"])
+    return warehouse.records(setting, derive={"length": message_length("message")}, keep=["level", "length"], where=matches)
+
+
+def single_report(warehouse: LogWarehouse, setting: AnalysisSetting, name: str) -> DataFrame:
+    """One report computed on its own (the same rows as its entry in ``reports_from_summary``)."""
+    recs = report_records(warehouse, setting, name)
+    if name in ("task1", "task3"):
+        return recs.groupBy("level").agg(F.count(F.lit(1)).alias("message_count"))
+    if name in ("task2Intermediate", "task2"):
+        return recs.groupBy("hour").agg(F.count(F.lit(1)).alias("error_count"))
+    return recs.groupBy("level").agg(F.max("length").cast("long").alias("max_length"))
+
+
 def _single_report(spark: SparkSession, tables_dir: str, name: str, output_path: str | None) -> DataFrame:
     wh = LogWarehouse(spark, tables_dir)
-    setting = wh.setting(1)
-    report = reports_from_summary(build_summary(wh, setting))[name]
+    report = single_report(wh, wh.setting(1), name)
     out = output_path or fresh_output_dir(spark, name)
     write_report(report, out, report_order(name))
     key, value = REPORT_COLUMNS[name]
