@@ -163,14 +163,17 @@ def run_reports_on_text(
     input_path: str,
     output_path: str,
     setting: AnalysisSetting | None = None,
+    **settings,
 ) -> dict[str, DataFrame]:
     """The whole analysis run over raw text log files.
 
     Lines read from text have no identity beyond their content, so every
     line counts (there are no copies to collapse). Produces and writes the
     five reports under ``output_path`` and returns them as read back.
+    Settings come from ``setting`` or as keywords (``line_pattern``,
+    ``message_pattern``, ``start_time``, ``end_time``).
     """
-    setting = setting or AnalysisSetting()
+    setting = setting or AnalysisSetting(**settings)
     records = parse_logs(read_log_lines(spark, input_path), setting.line_pattern).withColumns(summary_columns(setting))
     return run_reports(spark, report_summary(records), output_path)
 
