@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rank_saved_hourly_reports": runs.rank_saved_hourly_reports,
     "merge_saved_hourly_reports": runs.merge_saved_hourly_reports,
     "report_copy_mismatches": runs.report_copy_mismatches,
+    "saved_report_drift": runs.saved_report_drift,
     "validate_analysis_settings": settings.validate_analysis_settings,
     "level_counts_per_setting": settings.level_counts_per_setting,
     "validate_generator_settings": generated.validate_generator_settings,

@@ -192,6 +192,49 @@ def report_copy_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.where(~F.col("part_value").eqNullSafe(F.col("copy_value"))).select(*key, "part_value", "copy_value")
 
 
+
+def saved_report_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the saved reports of each host's latest successful run differ from a recomputation.
+
+    Each chosen run is recomputed from its host's lines under the run's own
+    setting (settings that are not usable are skipped); the saved side is
+    the run's valid part-file lines. One row per ``(host, report, key)``
+    whose saved and recomputed values differ, either side null when absent.
+    """
+    from loglens.plans.settings import all_settings, check_setting
+    from loglens.plans.tasks import reports_per_host
+
+    wh = LogWarehouse(spark, tables_dir)
+    runs = wh.table("analysis_runs")
+    chosen = latest_successful_runs(runs).join(
+        run_states(runs).select("run_id", "setting_id"), "run_id"
+    )
+    # The settings table holds a handful of rows; usable settings that share a line layout share one scan.
+    used = {r["setting_id"] for r in chosen.select("setting_id").distinct().collect()}
+    layouts: dict[str, list] = {}
+    for s in all_settings(spark, tables_dir):
+        if s.setting_id in used and check_setting(spark, s).valid:
+            layouts.setdefault(s.line_pattern, []).append(s)
+    recomputed = None
+    for group in layouts.values():
+        part = reports_per_host(wh, group, chosen.select("host", "setting_id"))
+        recomputed = part if recomputed is None else recomputed.unionByName(part)
+    saved = (
+        part_file_lines(wh.table("saved_reports"))
+        .where(valid_report_line("value"))
+        .join(chosen.select("run_id", "host"), "run_id")
+        .groupBy("host", "report", report_key("value").alias("key"))
+        .agg(F.sum(report_count("value")).cast("long").alias("saved"))
+    )
+    if recomputed is None:
+        recomputed = spark.createDataFrame([], "host string, report string, key string, value long")
+    both = saved.join(recomputed.withColumnRenamed("value", "recomputed"), ["host", "report", "key"], "full_outer")
+    return (
+        both.join(chosen.select("host", "run_id"), "host", "left")
+        .where(~F.col("saved").eqNullSafe(F.col("recomputed")))
+        .select("host", "run_id", "report", "key", "saved", "recomputed")
+    )
+
 # DuckDB statements of what these jobs return.
 
 CURRENT_RUN_STATUS_SQL = f"""

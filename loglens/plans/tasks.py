@@ -26,6 +26,7 @@ from loglens.functions.clock import hour_bucket
 from loglens.functions.text import message_length
 from loglens.operators.filters import in_interval, message_matches
 from loglens.plans.records_sql import RECORDS_CTE
+from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
 from loglens.sinks.files import is_complete
@@ -291,29 +292,55 @@ def rank_rows(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("rank", F.row_number().over(w))
 
 
-def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five reports for every host at once: ``host, report, key, value``.
-
-    An analysis run covers one host's logs; this produces every host's run
-    from a single scan. The host is the line's own, else its file's. The
-    summary gains a host column, so it stays a few hundred rows per host and
-    level, and the per-host reports are roll-ups of it.
+def reports_per_host(
+    warehouse: LogWarehouse,
+    settings: list[AnalysisSetting],
+    host_settings: DataFrame | None = None,
+) -> DataFrame:
+    """The five reports per host: ``host, report, key, value``.
+
+    ``settings`` share one line layout and so share one scan: every record
+    carries its match and interval flags under each of them, and each host
+    then takes the flags of its own setting (``host_settings`` maps ``host``
+    to ``setting_id``; without it every host uses the first setting). The
+    host is the line's own, else its file's. Records are counted per file
+    before the manifest join, and the summary stays a few hundred rows per
+    host and level.
     """
-    wh = LogWarehouse(spark, tables_dir)
-    setting = wh.setting(1)
-    records = wh.records(
-        setting,
-        derive=summary_columns(setting),
-        keep=["level", "hour", "matches", "inside", "length", "host"],
+    layout = settings[0].line_pattern
+    flags = F.array(
+        *[
+            F.struct(
+                message_matches("message", s.message_pattern).alias("m"),
+                in_interval("log_time", s.start_time, s.end_time).alias("i"),
+            )
+            for s in settings
+        ]
     )
-    per_file = records.groupBy("file_id", "host", "level", "hour", "matches", "inside").agg(
+    records = warehouse.records(
+        line_pattern=layout,
+        derive={"hour": hour_bucket("log_time"), "flags": flags, "length": message_length("message")},
+        keep=["level", "hour", "flags", "length", "host"],
+    )
+    per_file = records.groupBy("file_id", "host", "level", "hour", "flags").agg(
         F.count(F.lit(1)).alias("n"), F.max("length").alias("max_length")
     )
-    hosted = with_file_facts(per_file, wh.manifest().select("file_id", "file_host")).withColumn(
+    hosted = with_file_facts(per_file, warehouse.manifest().select("file_id", "file_host")).withColumn(
         "host", F.coalesce("host", "file_host")
     )
-    summary = hosted.groupBy("host", "level", "hour", "matches", "inside").agg(
-        F.sum("n").cast("long").alias("n"), F.max("max_length").alias("max_length")
+    positions = [(s.setting_id, i + 1) for i, s in enumerate(settings)]
+    if host_settings is None:
+        hosted = hosted.withColumn("pos", F.lit(1))
+    else:
+        pos = F.create_map(*[F.lit(x) for pair in positions for x in pair])[F.col("setting_id")]
+        mapping = host_settings.select("host", pos.alias("pos")).where(F.col("pos").isNotNull())
+        hosted = join_dimension(hosted, mapping, "host", "inner")
+    chosen_flags = F.element_at("flags", F.col("pos"))
+    summary = hosted.groupBy(
+        "host", "level", "hour", chosen_flags["m"].alias("matches"), chosen_flags["i"].alias("inside")
+    ).agg(
+        F.sum("n").cast("long").alias("n"),
+        F.max(F.when(chosen_flags["m"], F.col("max_length"))).alias("max_length"),
     )
     matching = summary.where("matches")
     hourly = matching.where(F.col("level") == "ERROR").groupBy("host", "hour").agg(F.sum("n").alias("v"))
@@ -331,6 +358,16 @@ def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five reports for every host at once, under setting 1: ``host, report, key, value``.
+
+    An analysis run covers one host's logs; this produces every host's run
+    from a single scan.
+    """
+    wh = LogWarehouse(spark, tables_dir)
+    return reports_per_host(wh, [wh.setting(1)])
+
+
 # DuckDB statements of what the report jobs return, over views named after the tables.
 
 LEVEL_COUNTS_SQL = f"""

@@ -159,3 +159,18 @@ def test_archive_reads_back_the_distinct_lines(spark, tables, out_dir):
     assert sum(r.lines for r in counts) == want.count()
     store.archive_lines_by_day(spark, tables, out_dir)
     assert store.read_archive(spark, out_dir).count() == want.count()
+
+
+def test_saved_report_drift_is_consistent(spark, tables):
+    from loglens.plans import runs, tasks
+
+    drift = runs.saved_report_drift(spark, tables).collect()
+    saved = {(r.host, r.report, r.key): r.count for r in runs.latest_successful_reports(spark, tables).collect()}
+    states = {r.run_id: r.setting_id for r in runs.current_run_status(spark, tables).collect()}
+    chosen = {r.host: r.run_id for r in runs.latest_successful_reports(spark, tables).collect()}
+    fresh = {(r.host, r.report, r.key): r.value for r in tasks.host_run_reports(spark, tables).collect()}
+    for r in drift:
+        assert r.saved != r.recomputed
+        assert saved.get((r.host, r.report, r.key)) == r.saved
+        if states.get(chosen.get(r.host)) == 1:
+            assert fresh.get((r.host, r.report, r.key)) == r.recomputed
