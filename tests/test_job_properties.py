@@ -165,7 +165,7 @@ def test_saved_report_drift_is_consistent(spark, tables):
     from loglens.plans import runs, tasks
 
     drift = runs.saved_report_drift(spark, tables).collect()
-    saved = {(r.host, r.report, r.key): r.count for r in runs.latest_successful_reports(spark, tables).collect()}
+    saved = {(r.host, r.report, r.key): r["count"] for r in runs.latest_successful_reports(spark, tables).collect()}
     states = {r.run_id: r.setting_id for r in runs.current_run_status(spark, tables).collect()}
     chosen = {r.host: r.run_id for r in runs.latest_successful_reports(spark, tables).collect()}
     fresh = {(r.host, r.report, r.key): r.value for r in tasks.host_run_reports(spark, tables).collect()}
