@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sinks.files import committed_attempts
+from loglens.sinks.files import committed_attempts, mark_done
 
 
 @dataclass
@@ -48,9 +48,7 @@ class EpochTables:
             return False
         attempt = uuid.uuid4().hex[:12]
         df.write.parquet(self._data_dir(name, epoch, attempt))
-        self.spark.range(1).select(F.localtimestamp().alias("committed_at")).write.parquet(
-            os.path.join(self._marker_root(name), f"epoch={epoch}", f"attempt={attempt}")
-        )
+        mark_done(self.spark, os.path.join(self._marker_root(name), f"epoch={epoch}", f"attempt={attempt}"))
         return True
 
     def latest(self, name: str, schema: str, before: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import LINE_KEY, collapse_copies
-from loglens.sinks.files import committed_attempts, exists
+from loglens.sinks.files import committed_attempts, exists, mark_done
 
 STORE_SCHEMA = "file_id long, line_no long, host string, value string, stored_at timestamp_ntz"
 
@@ -87,21 +87,30 @@ class LineStore:
             return False
         attempt = uuid.uuid4().hex[:12]
         incoming = collapse_copies(lines.select("file_id", "line_no", "host", "value", "received_at"))
-        stored = self.read()
+        data_paths = self._committed_paths("data")
+        stored = (
+            self.spark.read.schema(STORE_SCHEMA).parquet(*data_paths)
+            if data_paths
+            else self.spark.createDataFrame([], STORE_SCHEMA)
+        )
         fresh = incoming.join(stored.select(*LINE_KEY), list(LINE_KEY), "left_anti")
         (
             fresh.select("file_id", "line_no", "host", "value", F.col("first_received_at").alias("stored_at"))
             .sortWithinPartitions(*LINE_KEY)
             .write.parquet(self._dir("data", batch, attempt))
         )
+        # Stored lines still without a host: null when stored, and not filled by an earlier batch.
+        unfilled = stored.where(F.col("host").isNull()).select(*LINE_KEY)
+        host_paths = self._committed_paths("hosts")
+        if host_paths:
+            filled = self.spark.read.schema("file_id long, line_no long, host string").parquet(*host_paths)
+            unfilled = unfilled.join(filled.select(*LINE_KEY), list(LINE_KEY), "left_anti")
         fills = (
             incoming.where(F.col("host").isNotNull())
             .select(*LINE_KEY, F.col("host").alias("new_host"))
-            .join(stored.where(F.col("host").isNull()).select(*LINE_KEY), list(LINE_KEY))
+            .join(unfilled, list(LINE_KEY))
             .select(*LINE_KEY, F.col("new_host").alias("host"))
         )
         fills.write.parquet(self._dir("hosts", batch, attempt))
-        self.spark.range(1).select(F.localtimestamp().alias("committed_at")).write.parquet(
-            self._dir("_commits", batch, attempt)
-        )
+        mark_done(self.spark, self._dir("_commits", batch, attempt))
         return True
