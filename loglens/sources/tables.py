@@ -50,6 +50,18 @@ def spread(df: DataFrame, input_bytes: int) -> DataFrame:
     return df.repartition(target)
 
 
+# Most rows a settings table may hold before reading it whole on the driver is refused.
+MAX_SETTINGS_ROWS = 10_000
+
+
+def collect_small(df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS, what: str = "table") -> list:
+    """Rows of a small configuration table, refusing tables above ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it is read whole only as configuration")
+    return rows
+
+
 def shipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``log_lines`` with each value cleaned of one byte-order mark and one trailing CR.
 
