@@ -6,10 +6,11 @@ one trailing CR removed), keep lines that fit the setting's layout, extract
 the fields, and collapse repeated deliveries to one row per
 ``(file_id, line_no)``.
 
-The collapse is the one large shuffle of most jobs. Jobs select the columns
-they need from ``records()`` before any action; column pruning then removes
-the unused extractions and aggregate buffers, so only narrow rows cross that
-shuffle.
+The collapse is the one large shuffle of most jobs. Jobs name the columns
+they need (``keep``), derive measurements before the collapse (``derive``)
+and filter on the text before it (``where``), so only narrow rows of the
+records a job uses cross that shuffle. Small inputs are first spread over
+the cluster's cores so the regular-expression work runs in parallel.
 """
 
 from __future__ import annotations
