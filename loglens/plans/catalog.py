@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "saved_report_drift": runs.saved_report_drift,
     "validate_analysis_settings": settings.validate_analysis_settings,
     "level_counts_per_setting": settings.level_counts_per_setting,
+    "setting_run_reports": settings.setting_run_reports,
     "validate_generator_settings": generated.validate_generator_settings,
     "generate_logs": generated.generate_logs,
     "generate_daily_log_files": generated.generate_daily_log_files,

@@ -174,3 +174,14 @@ def test_saved_report_drift_is_consistent(spark, tables):
         assert saved.get((r.host, r.report, r.key)) == r.saved
         if states.get(chosen.get(r.host)) == 1:
             assert fresh.get((r.host, r.report, r.key)) == r.recomputed
+
+
+def test_setting_reports_agree_with_per_setting_runs(spark, tables):
+    from loglens.plans import tasks
+
+    rows = settings.setting_run_reports(spark, tables).collect()
+    task1 = {(r.setting_id, r.key): r.value for r in rows if r.report == "task1"}
+    per_setting = {(r.setting_id, r.level): r.message_count for r in settings.level_counts_per_setting(spark, tables).collect()}
+    assert task1 == per_setting
+    one = sorted((r.report, r.key, r.value) for r in rows if r.setting_id == 1)
+    assert one == sorted(tuple(r) for r in tasks.run_log_reports(spark, tables).collect())
