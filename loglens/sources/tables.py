@@ -47,7 +47,15 @@ def spread(df: DataFrame, input_bytes: int) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if input_bytes >= target * ROW_GROUP_BYTES:
         return df
-    return df.repartition(target)
+    # A filter on the task id keeps later filters (which run the regular
+    # expressions) from being moved back before the spread: Spark does not
+    # push filters through a projection of a nondeterministic value.
+    return (
+        df.repartition(target)
+        .withColumn("_task", F.spark_partition_id())
+        .where(F.col("_task") >= 0)
+        .drop("_task")
+    )
 
 
 # Most rows a settings table may hold before reading it whole on the driver is refused.
