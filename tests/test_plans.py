@@ -63,3 +63,11 @@ def test_ordered_work_within_a_file_is_split_into_blocks(spark, tables):
 def test_small_dimension_is_broadcast_after_a_size_check(spark, tables):
     plan = plan_text(selections.read_log_lines(spark, tables))
     assert "BroadcastHashJoin" in plan
+
+
+def test_small_inputs_parse_after_the_spread(spark, tables):
+    wh = LogWarehouse(spark, tables)
+    plan = plan_text(tasks.single_report(wh, wh.setting(1), "task1"))
+    spread_at = plan.index("RoundRobinPartitioning")
+    first_regex = plan.index("RLIKE")
+    assert first_regex < spread_at  # the plan text lists operators top-down: the filter sits above the spread
