@@ -17,6 +17,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "run_log_reports": tasks.run_log_reports,
     "resume_log_reports_after_stop": tasks.resume_log_reports_after_stop,
     "host_run_reports": tasks.host_run_reports,
+    "daily_run_reports": tasks.daily_run_reports,
     "read_log_lines": selections.read_log_lines,
     "parse_logs": selections.parse_logs_job,
     "dedup_log_lines": selections.dedup_log_lines,

@@ -25,7 +25,7 @@ from loglens.config import REPORT_NAMES, checkpoint_dir, fresh_output_dir
 from loglens.functions.clock import hour_bucket
 from loglens.functions.text import message_length
 from loglens.operators.filters import in_interval, message_matches
-from loglens.plans.records_sql import RECORDS_CTE
+from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
 from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
@@ -83,6 +83,28 @@ def reports_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def grouped_reports(summary: DataFrame, group: str) -> DataFrame:
+    """The five reports per value of ``group``: ``<group>, report, key, value``.
+
+    ``summary`` has ``group, level, hour, matches, inside, n, max_length``,
+    as ``report_summary`` with one more grouping column.
+    """
+    matching = summary.where("matches")
+    hourly = matching.where(F.col("level") == "ERROR").groupBy(group, "hour").agg(F.sum("n").alias("v"))
+    parts = [
+        ("task1", matching.where("inside").groupBy(group, F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
+        ("task2Intermediate", hourly.withColumnRenamed("hour", "key")),
+        ("task2", hourly.withColumnRenamed("hour", "key")),
+        ("task3", summary.groupBy(group, F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
+        ("task4", matching.groupBy(group, F.col("level").alias("key")).agg(F.max("max_length").alias("v"))),
+    ]
+    out = None
+    for name, df in parts:
+        rows = df.select(group, F.lit(name).alias("report"), "key", F.col("v").cast("long").alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def report_order(name: str) -> list:
     if name == "task2":
         return [F.desc("error_count"), F.asc("hour")]
@@ -342,20 +364,7 @@ def reports_per_host(
         F.sum("n").cast("long").alias("n"),
         F.max(F.when(chosen_flags["m"], F.col("max_length"))).alias("max_length"),
     )
-    matching = summary.where("matches")
-    hourly = matching.where(F.col("level") == "ERROR").groupBy("host", "hour").agg(F.sum("n").alias("v"))
-    parts = [
-        ("task1", matching.where("inside").groupBy("host", F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
-        ("task2Intermediate", hourly.withColumnRenamed("hour", "key")),
-        ("task2", hourly.withColumnRenamed("hour", "key")),
-        ("task3", summary.groupBy("host", F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
-        ("task4", matching.groupBy("host", F.col("level").alias("key")).agg(F.max("max_length").alias("v"))),
-    ]
-    out = None
-    for name, df in parts:
-        rows = df.select("host", F.lit(name).alias("report"), "key", F.col("v").cast("long").alias("value"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return grouped_reports(summary, "host")
 
 
 def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +377,28 @@ def host_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports_per_host(wh, [wh.setting(1)])
 
 
+def daily_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five reports per calendar day (the date in the file name), under setting 1.
+
+    ``log_date, report, key, value``; lines of files that are not listed, or
+    whose name has no date, have a null day. Records are counted per file
+    before the manifest join, so the join meets one row per file and group.
+    """
+    wh = LogWarehouse(spark, tables_dir)
+    setting = wh.setting(1)
+    records = wh.records(
+        setting, derive=summary_columns(setting), keep=["level", "hour", "matches", "inside", "length"]
+    )
+    per_file = records.groupBy("file_id", "level", "hour", "matches", "inside").agg(
+        F.count(F.lit(1)).alias("n"), F.max("length").alias("max_length")
+    )
+    dated = with_file_facts(per_file, wh.manifest().select("file_id", "log_date"))
+    summary = dated.groupBy("log_date", "level", "hour", "matches", "inside").agg(
+        F.sum("n").cast("long").alias("n"), F.max("max_length").alias("max_length")
+    )
+    return grouped_reports(summary, "log_date")
+
+
 # DuckDB statements of what the report jobs return, over views named after the tables.
 
 LEVEL_COUNTS_SQL = f"""
@@ -416,3 +447,15 @@ UNION ALL SELECT h, 'task2', key, value FROM hourly
 UNION ALL SELECT h, 'task3', level, CAST(count(*) AS BIGINT) FROM m GROUP BY h, level
 UNION ALL SELECT h, 'task4', level, max(length) FROM m WHERE matches GROUP BY h, level
 """
+
+DAILY_RUN_REPORTS_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE},
+m AS (SELECT f.log_date AS d, r.* FROM measured r LEFT JOIN files f USING (file_id)),
+hourly AS (SELECT d, hour AS key, CAST(count(*) AS BIGINT) AS value FROM m WHERE matches AND level = 'ERROR' GROUP BY d, hour)
+SELECT d AS log_date, 'task1' AS report, level AS key, CAST(count(*) AS BIGINT) AS value FROM m
+  WHERE matches AND valid_clock AND log_time > '11:02:53.641' AND log_time < '23:02:53.767' GROUP BY d, level
+UNION ALL SELECT d, 'task2Intermediate', key, value FROM hourly
+UNION ALL SELECT d, 'task2', key, value FROM hourly
+UNION ALL SELECT d, 'task3', level, CAST(count(*) AS BIGINT) FROM m GROUP BY d, level
+UNION ALL SELECT d, 'task4', level, max(length) FROM m WHERE matches GROUP BY d, level
+"""
