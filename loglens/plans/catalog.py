@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "token_match_rate_by_level": text_mining.token_match_rate_by_level,
     "token_pattern_instances": text_mining.token_pattern_instances,
     "message_templates": text_mining.message_templates,
+    "error_template_first_seen": text_mining.error_template_first_seen,
     "frequent_messages_approx": text_mining.frequent_messages_approx,
     "stratified_line_sample": text_mining.stratified_line_sample,
     "upsert_lines_into_store": store.upsert_lines_into_store,

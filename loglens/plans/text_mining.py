@@ -10,8 +10,8 @@ from loglens.operators.filters import message_matches
 from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs
 from loglens.operators.sketches import heavy_hitters
-from loglens.plans.records_sql import RECORDS_CTE
-from loglens.plans.warehouse import LogWarehouse
+from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
+from loglens.plans.warehouse import LogWarehouse, with_file_facts
 
 
 def token_match_rate_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +127,30 @@ def stratified_line_sample(
     return chosen.select("file_id", "line_no", "level", "message")
 
 
+def error_template_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each ERROR message template first and last appeared on each host, to spot new kinds of failure.
+
+    Templates are digit-masked messages per logger; days come from the
+    listed files' names (records of unlisted or undated files are left out);
+    the host is the file's, else the line's. Counted per file before the
+    manifest join: ``host, logger, template, first_seen, last_seen, days, records``.
+    """
+    wh = LogWarehouse(spark, tables_dir)
+    recs = wh.records(
+        derive={"template": mask_digits("message")}, keep=["logger", "template", "host"], where=F.col("level") == "ERROR"
+    )
+    per_file = recs.groupBy("file_id", "host", "logger", "template").agg(F.count(F.lit(1)).alias("n"))
+    dated = with_file_facts(per_file, wh.manifest().select("file_id", "file_host", "log_date"), how="inner").where(
+        F.col("log_date").isNotNull()
+    )
+    return dated.groupBy(F.coalesce("file_host", "host").alias("host"), "logger", "template").agg(
+        F.min("log_date").alias("first_seen"),
+        F.max("log_date").alias("last_seen"),
+        F.count_distinct("log_date").alias("days"),
+        F.sum("n").cast("long").alias("records"),
+    )
+
+
 # DuckDB statements of what some of these jobs return.
 
 TOKEN_MATCH_RATE_BY_LEVEL_SQL = f"""
@@ -143,3 +167,13 @@ SELECT logger, regexp_replace(message, '[0-9]+', '<*>', 'g') AS template, CAST(c
        CAST(count(DISTINCT level) AS BIGINT) AS levels
 FROM measured GROUP BY logger, template HAVING count(*) >= 2
 """
+
+ERROR_TEMPLATE_FIRST_SEEN_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE}
+SELECT coalesce(f.file_host, m.host) AS host, m.logger, regexp_replace(m.message, '[0-9]+', '<*>', 'g') AS template,
+       min(f.log_date) AS first_seen, max(f.log_date) AS last_seen,
+       CAST(count(DISTINCT f.log_date) AS BIGINT) AS days, CAST(count(*) AS BIGINT) AS records
+FROM measured m JOIN files f USING (file_id)
+WHERE m.level = 'ERROR' AND f.log_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
