@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loglens.config import checkpoint_dir
 from loglens.functions.clock import event_time, is_valid_clock
 from loglens.functions.lines import strip_line
-from loglens.operators.joins import join_dimension
+from loglens.operators.joins import bounded_broadcast
 from loglens.operators.parse import parse_logs, unparsed_lines
 from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, reports_from_summary, summary_columns
 from loglens.sinks.epoch_tables import EpochTables
@@ -141,12 +141,17 @@ def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # -- timed ERROR records --------------------------------------------------------
 
 
-def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: DataFrame) -> DataFrame:
+def file_dimension(manifest: DataFrame) -> DataFrame:
+    """The manifest columns the stream jobs join, broadcast once its size is checked (not per batch)."""
+    return bounded_broadcast(manifest.select("file_id", "file_host", "log_date"))
+
+
+def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, files: DataFrame) -> DataFrame:
     """New ERROR records with valid clocks in listed files, with ``event_time`` and host."""
     recs = parse_logs(new_lines, setting.line_pattern).where(
         (F.col("level") == "ERROR") & is_valid_clock("log_time")
     )
-    listed = join_dimension(recs, manifest.select("file_id", "file_host", "log_date"), "file_id", "inner")
+    listed = recs.join(files, "file_id", "inner")
     return (
         listed.withColumn("event_time", event_time("log_date", "log_time"))
         .where(F.col("event_time").isNotNull())
@@ -168,11 +173,12 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: DataFrame, allowed_
     longer change and moves from ``open`` to the append-only ``final``.
     """
     allowed_us = allowed_delay_hours * 3600 * 1_000_000
+    files = file_dimension(manifest)
 
     def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
         if tables.is_committed("progress", epoch):
             return
-        timed = _timed_errors(new_lines, setting, manifest)
+        timed = _timed_errors(new_lines, setting, files)
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("stored_at"))
         timed = timed.withColumn("delay_us", delay)
         tables.write(
@@ -231,11 +237,12 @@ ALERT_SCHEMA = "host string, window_start timestamp_ntz, errors long"
 
 def error_alert_handler(setting: AnalysisSetting, manifest: DataFrame, threshold: int = 20, minutes: int = 5) -> Handler:
     """Keep ERROR counts per host and fixed ``minutes`` window; raise each window's alert once."""
+    files = file_dimension(manifest)
 
     def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
         if tables.is_committed("windows", epoch):
             return
-        timed = _timed_errors(new_lines, setting, manifest)
+        timed = _timed_errors(new_lines, setting, files)
         inc = timed.groupBy("host", F.window("event_time", f"{minutes} minutes")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("errors")
         )
