@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "distinct_messages_per_level": profiles.distinct_messages_per_level,
     "level_count_rollup": profiles.level_count_rollup,
     "normalized_level_counts": profiles.normalized_level_counts,
+    "level_mix_shift_by_logger": profiles.level_mix_shift_by_logger,
     "host_daily_volume": profiles.host_daily_volume,
     "approx_distinct_messages_per_level": profiles.approx_distinct_messages_per_level,
     "message_length_quantiles": profiles.message_length_quantiles,

@@ -203,6 +203,43 @@ def message_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     )
 
 
+def level_mix_shift_by_logger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logger and day, each level's share of the logger's records and its change from the previous day.
+
+    Days come from the listed files' names (records of unlisted or undated
+    files are left out). ``prev_share`` is the level's share on the logger's
+    previous day with records (0 when the level was absent then, null on the
+    logger's first day); ``change = share - prev_share``. Counted per file
+    before the manifest join; the windows run over the per-day table.
+    """
+    wh = LogWarehouse(spark, tables_dir)
+    per_file = wh.records(keep=["logger", "level"]).groupBy("file_id", "logger", "level").agg(_count("n"))
+    dated = with_file_facts(per_file, wh.manifest().select("file_id", "log_date"), how="inner").where(
+        F.col("log_date").isNotNull()
+    )
+    daily = dated.groupBy("logger", "log_date", "level").agg(F.sum("n").cast("long").alias("records"))
+    daily = daily.withColumn(
+        "share", F.col("records") / F.sum("records").over(Window.partitionBy("logger", "log_date"))
+    )
+    days = daily.select("logger", "log_date").distinct().withColumn(
+        "prev_day", F.lag("log_date").over(Window.partitionBy("logger").orderBy("log_date"))
+    )
+    before = daily.select(
+        "logger", F.col("log_date").alias("prev_day"), "level", F.col("share").alias("prev_level_share")
+    )
+    joined = daily.join(days, ["logger", "log_date"]).join(before, ["logger", "prev_day", "level"], "left")
+    prev_share = F.when(F.col("prev_day").isNotNull(), F.coalesce("prev_level_share", F.lit(0.0)))
+    return joined.select(
+        "logger",
+        "log_date",
+        "level",
+        "records",
+        "share",
+        prev_share.alias("prev_share"),
+        (F.col("share") - prev_share).alias("change"),
+    )
+
+
 # DuckDB statements of what some of these jobs return.
 
 HOURLY_LEVEL_COUNTS_SQL = f"""
@@ -282,3 +319,21 @@ SELECT coalesce(l.host, f.file_host) AS host, f.log_date, CAST(count(*) AS BIGIN
        CAST(sum(octet_length(encode(l.value)) + 1) AS BIGINT) AS bytes, CAST(sum(l.copies - 1) AS BIGINT) AS copies
 FROM lines l LEFT JOIN files f USING (file_id) GROUP BY 1, 2
 """
+
+LEVEL_MIX_SHIFT_BY_LOGGER_SQL = f"""
+WITH {RECORDS_CTE}, {FILES_CTE},
+daily AS (
+  SELECT m.logger, f.log_date, m.level, CAST(count(*) AS BIGINT) AS records
+  FROM measured m JOIN files f USING (file_id) WHERE f.log_date IS NOT NULL GROUP BY 1, 2, 3
+),
+shares AS (SELECT *, records / sum(records) OVER (PARTITION BY logger, log_date) AS share FROM daily),
+days AS (
+  SELECT logger, log_date, lag(log_date) OVER (PARTITION BY logger ORDER BY log_date) AS prev_day
+  FROM (SELECT DISTINCT logger, log_date FROM daily)
+)
+SELECT s.logger, s.log_date, s.level, s.records, s.share,
+       CASE WHEN d.prev_day IS NOT NULL THEN coalesce(p.share, 0.0) END AS prev_share,
+       s.share - CASE WHEN d.prev_day IS NOT NULL THEN coalesce(p.share, 0.0) END AS change
+FROM shares s JOIN days d USING (logger, log_date)
+LEFT JOIN shares p ON p.logger = s.logger AND p.log_date = d.prev_day AND p.level = s.level
+"""
