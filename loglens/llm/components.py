@@ -1,0 +1,54 @@
+"""Connected components of a link table, without gathering a component in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglens.config import checkpoint_dir
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder; later reads survive lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (columns ``a, b``, same type), component = smallest node.
+
+    Union-find by alternating stars: each node hands its larger, then its smaller neighbours to the
+    smallest one it knows, until every component is a star around its smallest node. Rounds grow with
+    the logarithm of a component's diameter. A node's neighbours are only aggregated (minimum) and
+    joined, so a node with millions of links does not meet in one task. Links with a null end and
+    links of a node to itself say nothing and are ignored; an empty table gives an empty table.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = saved(edges.where(links["a"].isNotNull() & links["b"].isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    while not _all_stars(edges):
+        edges = saved(_small_star(_large_star(edges)))
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionAll(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that hangs on none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionAll(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return per_node.where("below + above > 1 AND below > 0").isEmpty()
