@@ -102,6 +102,13 @@ def hamming_links(prints: DataFrame, max_distance: int = 2, full_bucket: int = 2
     return found.unionAll(met.where((F.col("a") < F.col("b")) & near).select("a", "b")).distinct()
 
 
+def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``fp, first_doc, component`` of each distinct fingerprint among rows of ``doc_id, fp``."""
+    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
+    groups = connected_components(hamming_links(distinct.select("fp"), max_distance))
+    return distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of its near-duplicate group.
 
@@ -112,14 +119,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     ship_package(docs.sparkSession)
     rows = saved(docs.select("doc_id", fingerprints(shingle_words)("text").alias("fp")))
-    distinct = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
-    groups = connected_components(hamming_links(distinct.select("fp"), max_distance))
-    labelled = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    labelled = _grouped(rows, max_distance)
     named = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_print = labelled.select("fp", "component").join(named, "component").select("fp", "component_id")
+    by_print = labelled.join(named, "component").select("fp", "component_id")
     return rows.join(by_print, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, null last."""
+    ship_package(docs.sparkSession)
+    printed = docs.select(F.struct("*").alias("row"), fingerprints(shingle_words)("text").alias("fp"))
+    labelled = _grouped(saved(printed.select("row.doc_id", "fp")), max_distance)
+    first = F.min(F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "fp")).alias("first")
+    chosen = labelled.groupBy("component").agg(first).select("first.first_doc", F.col("first.fp").alias("kept"))
+    kept = printed.join(chosen, (F.col("fp") == F.col("kept")) & F.col("row.doc_id").eqNullSafe(F.col("first_doc")))
+    return kept.dropDuplicates(["kept", "first_doc"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, fingerprints within two bits."""
     return simhash_groups(spark.read.parquet(os.path.join(tables_dir, "documents.parquet")))
