@@ -84,7 +84,8 @@ def learn_prototypes(labelled: DataFrame, texts_per_language: int = 4000) -> dic
                 part = batch.iloc[at : at + TEXTS_AT_ONCE]
                 for lang, vector in zip(part["lang"], profiles(list(part["text"]))):
                     sums[lang] = sums.get(lang, 0) + vector
-        yield pd.DataFrame({"lang": list(sums), "total": [v.astype(float) for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": [v.astype(float) for v in sums.values()]})
 
     partial = chosen.select("lang", "text").mapInPandas(bundle, "lang string, total array<double>")
     summed = partial.select("lang", F.posexplode("total").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))

@@ -104,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
         return pd.DataFrame({"left": quantise(own[:, :half], books[0]), "right": quantise(own[:, half:], books[1])})
 
     indexed = saved(entries.withColumn("cell", cell("embedding")).select("vec_id", "embedding", "cell.left", "cell.right"))
-    sizes = np.zeros((CENTROIDS, CENTROIDS), dtype=np.int64)
+    sizes = np.zeros((len(books[0]), len(books[1])), dtype=np.int64)
     for r in indexed.groupBy("left", "right").count().collect():
         sizes[r["left"], r["right"]] = r["count"]
 
@@ -143,7 +143,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
             part = asked.iloc[at : at + 256]
             scores = matrix(part["query"]) @ own.T
             for row, query, visited, vector in zip(scores, part["query_id"], part["rights"], part["query"]):
-                open_cells = np.zeros(CENTROIDS, dtype=bool)
+                open_cells = np.zeros(len(books[1]), dtype=bool)
                 open_cells[visited] = True
                 row[~open_cells[rights] | (ids == query)] = -np.inf
                 best = _top(row, ids, k)

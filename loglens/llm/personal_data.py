@@ -112,7 +112,9 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.9) -> DataFrame:
     token = F.regexp_extract("m.value", r"^\S+\s\S+\s(\S*?)[.,;:!?)\]]*$", 1)
     start = F.col("m.start") + F.length(words)
     placed = said.select("row", "fixed", F.lower(F.regexp_replace(words, r"\s", " ")).alias("pattern"), token.alias("instance"), start.alias("start"), (start + F.length(token)).alias("stop"))
-    placed = placed.where("instance != ''").withColumn("is_seed", F.exists("fixed", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))).drop("fixed")
+    seed = F.get(F.filter("fixed", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start"))), F.lit(0))["value"]
+    placed = placed.where("instance != ''").withColumn("seed", seed).drop("fixed")
+    placed = placed.withColumns({"is_seed": F.col("seed").isNotNull(), "instance": F.coalesce("seed", "instance")})
     believed = score_graph(placed.select("pattern", "instance", "is_seed").distinct()).where(F.col("score") >= least_score)
     span = F.struct(F.lit("context").alias("kind"), "start", "stop", F.col("instance").alias("value"))
     added = placed.where(~F.col("is_seed")).join(believed, ["pattern", "instance"]).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("added"))
