@@ -11,14 +11,12 @@ from loglens.operators.aggregates import (
 from loglens.operators.dedup import collapse_copies
 from loglens.operators.filters import filter_level, filter_message, filter_time_of_day
 from loglens.operators.generate import generate_logs, generate_records
-from loglens.operators.joins import bounded_broadcast, join_dimension
 from loglens.operators.parse import parse_logs, unparsed_lines
 from loglens.operators.render import format_log_lines
 from loglens.operators.sequences import last_marker, neighbour_gaps, preceding_rows, sessions
 from loglens.operators.sketches import heavy_hitters
 
 __all__ = [
-    "bounded_broadcast",
     "collapse_copies",
     "filter_level",
     "filter_message",
@@ -28,7 +26,6 @@ __all__ = [
     "generate_records",
     "heavy_hitters",
     "hourly_error_counts",
-    "join_dimension",
     "last_marker",
     "level_counts",
     "level_counts_in_interval",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import event_time, is_valid_clock
 from loglens.operators.dedup import collapse_copies
-from loglens.operators.joins import join_dimension
 from loglens.operators.parse import line_matches, record_fields
 from loglens.plans.records_sql import FILES_CTE, LINE_PATTERN_RE2, RECORDS_CTE, TIMED_CTE
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
@@ -65,14 +64,13 @@ def timed_records(wh: LogWarehouse, where=None, keep: list[str] | None = None) -
     """Distinct records with a valid clock in listed files, with ``event_time`` and the file's host.
 
     ``host`` is the manifest's host, else the line's; ``log_date`` comes from
-    the file name. The per-line join with the manifest broadcasts it when
-    its size allows.
+    the file name.
     """
     valid = is_valid_clock("log_time")
     cond = valid if where is None else valid & where
     cols = ["log_time", "host", "received_at", *(keep or [])]
     recs = wh.records(where=cond, keep=[c for c in dict.fromkeys(cols)])
-    listed = join_dimension(recs, wh.manifest().select("file_id", "file_host", "log_date"), "file_id", "inner")
+    listed = recs.join(wh.manifest().select("file_id", "file_host", "log_date"), "file_id", "inner")
     return (
         listed.withColumn("event_time", event_time("log_date", "log_time"))
         .where(F.col("event_time").isNotNull())

@@ -16,7 +16,6 @@ from loglens.functions.clock import is_valid_clock
 from loglens.functions.text import code_points, format_log_line, message_length
 from loglens.operators.dedup import collapse_copies
 from loglens.operators.filters import in_interval, message_matches
-from loglens.operators.joins import join_dimension
 from loglens.operators.parse import line_matches, parse_logs
 from loglens.plans.records_sql import FILES_CTE, LINE_PATTERN_RE2, RECORDS_CTE
 from loglens.plans.warehouse import LogWarehouse
@@ -27,12 +26,11 @@ RECORD_COLUMNS = ["file_id", "line_no", "log_time", "thread", "level", "logger",
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shipped row with its file's path, calendar day and host; copies kept.
 
-    The manifest is reduced to one row per file and joined by ``file_id``;
-    it is broadcast when its row count allows.
+    The manifest is reduced to one row per file and joined by ``file_id``.
     """
     wh = LogWarehouse(spark, tables_dir)
     lines = wh.shipped_lines()
-    joined = join_dimension(lines, wh.manifest(), "file_id", "left")
+    joined = lines.join(wh.manifest(), "file_id", "left")
     return joined.select(
         "file_id",
         "line_no",

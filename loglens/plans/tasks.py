@@ -26,7 +26,6 @@ from loglens.functions.clock import hour_bucket
 from loglens.functions.text import message_length
 from loglens.operators.filters import in_interval, message_matches
 from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
-from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
 from loglens.sinks.files import is_complete
@@ -87,22 +86,21 @@ def grouped_reports(summary: DataFrame, group: str) -> DataFrame:
     """The five reports per value of ``group``: ``<group>, report, key, value``.
 
     ``summary`` has ``group, level, hour, matches, inside, n, max_length``,
-    as ``report_summary`` with one more grouping column.
+    as ``report_summary`` with one more grouping column. Each row is counted
+    in the reports it belongs to by one aggregate, so the input is read once.
     """
-    matching = summary.where("matches")
-    hourly = matching.where(F.col("level") == "ERROR").groupBy(group, "hour").agg(F.sum("n").alias("v"))
-    parts = [
-        ("task1", matching.where("inside").groupBy(group, F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
-        ("task2Intermediate", hourly.withColumnRenamed("hour", "key")),
-        ("task2", hourly.withColumnRenamed("hour", "key")),
-        ("task3", summary.groupBy(group, F.col("level").alias("key")).agg(F.sum("n").alias("v"))),
-        ("task4", matching.groupBy(group, F.col("level").alias("key")).agg(F.max("max_length").alias("v"))),
-    ]
-    out = None
-    for name, df in parts:
-        rows = df.select(group, F.lit(name).alias("report"), "key", F.col("v").cast("long").alias("value"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    errors = F.col("matches") & (F.col("level") == "ERROR")
+    counted = {
+        "task1": ("level", F.col("matches") & F.col("inside")),
+        "task2Intermediate": ("hour", errors),
+        "task2": ("hour", errors),
+        "task3": ("level", F.lit(True)),
+        "task4": ("level", F.col("matches")),
+    }
+    entries = F.array(*(F.when(counts, F.struct(F.lit(name).alias("report"), F.col(key).alias("key"))) for name, (key, counts) in counted.items()))
+    rows = summary.select(group, "n", "max_length", F.explode(entries).alias("entry")).where("entry IS NOT NULL")
+    value = F.when(F.col("report") == "task4", F.max("max_length")).otherwise(F.sum("n"))
+    return rows.select(group, "entry.*", "n", "max_length").groupBy(group, "report", "key").agg(value.cast("long").alias("value"))
 
 
 def report_order(name: str) -> list:
@@ -356,7 +354,7 @@ def reports_per_host(
     else:
         pos = F.create_map(*[F.lit(x) for pair in positions for x in pair])[F.col("setting_id")]
         mapping = host_settings.select("host", pos.alias("pos")).where(F.col("pos").isNotNull())
-        hosted = join_dimension(hosted, mapping, "host", "inner")
+        hosted = hosted.join(mapping, "host", "inner")
     chosen_flags = F.element_at("flags", F.col("pos"))
     summary = hosted.groupBy(
         "host", "level", "hour", chosen_flags["m"].alias("matches"), chosen_flags["i"].alias("inside")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import mask_digits, message_length
 from loglens.operators.filters import message_matches
-from loglens.operators.joins import join_dimension
 from loglens.operators.parse import parse_logs
 from loglens.operators.sketches import heavy_hitters
 from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
@@ -121,7 +120,7 @@ def stratified_line_sample(
         F.max((F.col("u") < fraction).cast("int")).alias("any_kept"), F.min("u").alias("min_u")
     )
     recs = score(wh.records(setting, keep=["level", "message"]))
-    chosen = join_dimension(recs, per_level, "level", "inner").where(
+    chosen = recs.join(per_level, "level", "inner").where(
         (F.col("u") < fraction) | ((F.col("any_kept") == 0) & (F.col("u") == F.col("min_u")))
     )
     return chosen.select("file_id", "line_no", "level", "message")

@@ -9,8 +9,7 @@ the fields, and collapse repeated deliveries to one row per
 The collapse is the one large shuffle of most jobs. Jobs name the columns
 they need (``keep``), derive measurements before the collapse (``derive``)
 and filter on the text before it (``where``), so only narrow rows of the
-records a job uses cross that shuffle. Small inputs are first spread over
-the cluster's cores so the regular-expression work runs in parallel.
+records a job uses cross that shuffle.
 """
 
 from __future__ import annotations

@@ -20,7 +20,6 @@ from loglens.config import (
     WORD_PATTERN,
 )
 from loglens.functions.lines import file_date, strip_line
-from loglens.sinks.files import size_in_bytes
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,53 +30,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Parquet writers cut row groups of about this size; a scan task reads whole row groups.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def spread(df: DataFrame, input_bytes: int) -> DataFrame:
-    """Spread rows over the cluster's default parallelism before CPU-heavy parsing.
-
-    A scan task reads whole Parquet row groups, so an input with fewer row
-    groups than cores would parse every line in a few tasks. Inputs with at
-    least one row group's worth of bytes per core keep their scan
-    partitioning (no extra shuffle at scale). The spread is round-robin, not
-    by key, so a line delivered many times is not piled into one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if input_bytes >= target * ROW_GROUP_BYTES:
-        return df
-    # A filter on the task id keeps later filters (which run the regular
-    # expressions) from being moved back before the spread: Spark does not
-    # push filters through a projection of a nondeterministic value.
-    return (
-        df.repartition(target)
-        .withColumn("_task", F.spark_partition_id())
-        .where(F.col("_task") >= 0)
-        .drop("_task")
-    )
-
-
-# Most rows a settings table may hold before reading it whole on the driver is refused.
-MAX_SETTINGS_ROWS = 10_000
-
-
-def collect_small(df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS, what: str = "table") -> list:
-    """Rows of a small configuration table, refusing tables above ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is read whole only as configuration")
-    return rows
-
-
 def shipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``log_lines`` with each value cleaned of one byte-order mark and one trailing CR.
 
     Copies of a line are kept; see ``loglens.operators.dedup`` to collapse them.
     """
-    path = table_path(tables_dir, "log_lines")
-    lines = spread(spark.read.parquet(path), size_in_bytes(spark, path))
-    return lines.withColumn("value", strip_line("value"))
+    return read_table(spark, tables_dir, "log_lines").withColumn("value", strip_line("value"))
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from loglens.config import checkpoint_dir
 from loglens.functions.clock import event_time, is_valid_clock
 from loglens.functions.lines import strip_line
-from loglens.operators.joins import bounded_broadcast
 from loglens.operators.parse import parse_logs, unparsed_lines
 from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, reports_from_summary, summary_columns
 from loglens.sinks.epoch_tables import EpochTables
@@ -142,8 +141,8 @@ def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def file_dimension(manifest: DataFrame) -> DataFrame:
-    """The manifest columns the stream jobs join, broadcast once its size is checked (not per batch)."""
-    return bounded_broadcast(manifest.select("file_id", "file_host", "log_date"))
+    """The manifest columns the stream jobs join."""
+    return manifest.select("file_id", "file_host", "log_date")
 
 
 def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, files: DataFrame) -> DataFrame:

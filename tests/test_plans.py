@@ -8,7 +8,7 @@ import re
 import pytest
 
 from loglens.operators.sequences import preceding_rows
-from loglens.plans import profiles, selections, tasks, timeline
+from loglens.plans import profiles, selections, settings, tasks, timeline
 from loglens.plans.warehouse import LogWarehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -60,14 +60,15 @@ def test_ordered_work_within_a_file_is_split_into_blocks(spark, tables):
     assert re.search(r"Exchange hashpartitioning\(file_id#\d+L, _block#\d+L", plan)
 
 
-def test_small_dimension_is_broadcast_after_a_size_check(spark, tables):
-    plan = plan_text(selections.read_log_lines(spark, tables))
-    assert "BroadcastHashJoin" in plan
+def line_scans(df) -> int:
+    return sum("FileScan parquet" in line and "log_lines" in line for line in plan_text(df).splitlines())
 
 
-def test_small_inputs_parse_after_the_spread(spark, tables):
-    wh = LogWarehouse(spark, tables)
-    plan = plan_text(tasks.single_report(wh, wh.setting(1), "task1"))
-    spread_at = plan.index("RoundRobinPartitioning")
-    first_regex = plan.index("RLIKE")
-    assert first_regex < spread_at  # the plan text lists operators top-down: the filter sits above the spread
+@pytest.mark.parametrize("job", [tasks.host_run_reports, tasks.daily_run_reports])
+def test_grouped_reports_read_the_lines_once(spark, tables, job):
+    assert line_scans(job(spark, tables)) == 1
+
+
+def test_reports_per_setting_read_the_lines_once_per_layout(spark, tables):
+    layouts = {s.line_pattern for s in settings.all_settings(spark, tables) if settings.check_setting(spark, s).valid}
+    assert line_scans(settings.setting_run_reports(spark, tables)) == len(layouts)

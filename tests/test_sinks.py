@@ -79,23 +79,6 @@ def test_command_line_lists_and_runs_jobs(data_root, out_dir):
     assert any(f.endswith(".parquet") for f in os.listdir(target))
 
 
-def test_bounded_broadcast_falls_back_above_its_bound(spark):
-    from loglens.operators.joins import join_dimension
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(50).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = join_dimension(facts, dim, "k", "inner", max_rows=100)
-        large = join_dimension(facts, dim, "k", "inner", max_rows=10)
-        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(large)
-        assert small.count() == large.count() == 50
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_text_reader_can_name_the_source_file(spark, tmp_path):
     (tmp_path / "a.log").write_text("12:00:00.000 [t] INFO  App.X$ - one\n", encoding="utf-8")
     rows = read_log_lines(spark, str(tmp_path), with_source=True).collect()
