@@ -31,6 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("reports", help="five analysis reports over raw text logs")
     rep.add_argument("--input", required=True)
     rep.add_argument("--output", required=True)
+    rep.add_argument("--line-pattern", help="Java regular expression with five groups: time, thread, level, logger, message")
+    rep.add_argument("--message-pattern", help="pattern that a counted message must contain")
+    rep.add_argument("--start-time", help="start of task1's interval, HH:mm:ss.SSS, exclusive")
+    rep.add_argument("--end-time", help="end of task1's interval, HH:mm:ss.SSS, exclusive")
     job = sub.add_parser("job", help="run one job over a folder of tables")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("--tables", required=True)
@@ -46,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         from loglens.plans.tasks import run_reports_on_text
 
-        run_reports_on_text(spark, args.input, args.output)
+        names = ("line_pattern", "message_pattern", "start_time", "end_time")
+        given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+        run_reports_on_text(spark, args.input, args.output, **given)
     else:
         JOBS[args.name](spark, args.tables).write.parquet(args.output)
     return 0

@@ -28,21 +28,27 @@ def format_log_line(
     log_time: str | Column,
     thread: str | Column,
     level: str | Column,
-    logger: str | Column,
+    logger: str | Column | None,
     message: str | Column,
 ) -> Column:
-    """Render a record in the standard layout ``time [thread] LEVEL logger$ - message``.
+    """Render a record as ``time [thread] LEVEL logger$ - message``, or without a logger as ``time [thread] LEVEL  - message``.
 
-    The level is padded on the right to five characters and never cut.
-    A null thread or message renders as empty.
+    The level is padded on the right to five characters and never cut. A null
+    thread or message renders as empty, line breaks in a message as blanks. A
+    null time, level or logger has no rendering and fails the job.
     """
+
+    def given(name: str, part: Column) -> Column:
+        return F.coalesce(part, F.raise_error(F.lit(f"a record without {name} can't be rendered")))
+
+    names = F.lit("") if logger is None else F.concat(F.lit(" "), given("a logger", _col(logger)), F.lit("$"))
     return F.format_string(
-        "%s [%s] %-5s %s$ - %s",
-        _col(log_time),
+        "%s [%s] %-5s%s - %s",
+        given("a time", _col(log_time)),
         F.coalesce(_col(thread), F.lit("")),
-        _col(level),
-        _col(logger),
-        F.coalesce(_col(message), F.lit("")),
+        given("a level", _col(level)),
+        names,
+        F.regexp_replace(F.coalesce(_col(message), F.lit("")), r"\R", " "),
     )
 
 

@@ -26,9 +26,13 @@ def level_counts_in_interval(
     start: str = DEFAULT_START_TIME,
     end: str = DEFAULT_END_TIME,
     pattern: str | None = WORD_PATTERN,
+    on_invalid: str = "drop",
 ) -> DataFrame:
-    """Matching messages per level strictly inside a time-of-day interval."""
-    return level_counts(filter_time_of_day(filter_message(logs, pattern), start, end))
+    """Matching messages per level strictly inside a time-of-day interval.
+
+    ``on_invalid="error"`` fails on an impossible clock instead of leaving its record out.
+    """
+    return level_counts(filter_time_of_day(filter_message(logs, pattern), start, end, on_invalid))
 
 
 def hourly_error_counts(logs: DataFrame, pattern: str | None = WORD_PATTERN, level: str = "ERROR") -> DataFrame:

@@ -197,11 +197,12 @@ def saved_report_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the saved reports of each host's latest successful run differ from a recomputation.
 
     Each chosen run is recomputed from its host's lines under the run's own
-    setting (settings that are not usable are skipped); the saved side is
-    the run's valid part-file lines. One row per ``(host, report, key)``
+    setting; the saved side is the run's valid part-file lines. Runs whose
+    setting has a bad clock or pattern can't be recomputed and are left out on
+    both sides; an empty interval only empties task1. One row per ``(host, report, key)``
     whose saved and recomputed values differ, either side null when absent.
     """
-    from loglens.plans.settings import all_settings, check_setting
+    from loglens.plans.settings import usable_settings
     from loglens.plans.tasks import reports_per_host
 
     wh = LogWarehouse(spark, tables_dir)
@@ -209,12 +210,12 @@ def saved_report_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = latest_successful_runs(runs).join(
         run_states(runs).select("run_id", "setting_id"), "run_id"
     )
-    # The settings table holds a handful of rows; usable settings that share a line layout share one scan.
-    used = {r["setting_id"] for r in chosen.select("setting_id").distinct().collect()}
+    # Settings that share a line layout share one scan.
     layouts: dict[str, list] = {}
-    for s in all_settings(spark, tables_dir):
-        if s.setting_id in used and check_setting(spark, s).valid:
-            layouts.setdefault(s.line_pattern, []).append(s)
+    computable = usable_settings(spark, tables_dir, "NOT bad_clock AND NOT bad_pattern")
+    for s in computable:
+        layouts.setdefault(s.line_pattern, []).append(s)
+    chosen = chosen.where(F.col("setting_id").isin([s.setting_id for s in computable]))
     recomputed = None
     for group in layouts.values():
         part = reports_per_host(wh, group, chosen.select("host", "setting_id"))

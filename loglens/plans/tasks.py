@@ -21,14 +21,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.config import REPORT_NAMES, checkpoint_dir, fresh_output_dir
+from loglens.config import REPORT_NAMES, fresh_output_dir
 from loglens.functions.clock import hour_bucket
 from loglens.functions.text import message_length
 from loglens.operators.filters import in_interval, message_matches
 from loglens.plans.records_sql import FILES_CTE, RECORDS_CTE
 from loglens.operators.parse import parse_logs
 from loglens.plans.warehouse import LogWarehouse, with_file_facts
-from loglens.sinks.files import is_complete
+from loglens.sinks.files import commit_folder, is_complete, set_aside
 from loglens.sinks.reports import read_report, write_report, write_report_atomically
 from loglens.sources.text import read_log_lines
 from loglens.sources.tables import AnalysisSetting
@@ -128,34 +128,42 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Write the five reports into ``output_path/<report>`` and return them as read back.
 
-    The summary is checkpointed first, so each report is a roll-up of a few
-    hundred rows and the input is read once. Without ``resume`` an existing
-    report folder is an error and the remaining reports are not produced
-    after a failure. With ``resume`` finished report folders are kept as they
-    are and only missing ones are produced; every report is committed by an
-    atomic rename, so no folder is ever partial. ``stop_after`` stops the run
-    after that many newly written reports (for rehearsing restarts).
+    The summary is written beside the reports first, so each report is a roll-up
+    of a few hundred rows and the input is read once. Every report is committed
+    by an atomic rename. Without ``resume`` an existing report folder is an error
+    and the remaining reports are not produced after a failure. With ``resume``
+    finished report folders are kept as they are, a partial one is moved aside,
+    and only what is missing is produced, from the summary that the stopped run
+    left if there is one. ``stop_after`` stops the run after that many newly
+    written reports (for rehearsing restarts).
     """
-    checkpoint_dir(spark)
-    summary = summary.checkpoint(eager=True)
-    reports = reports_from_summary(summary)
-    written = 0
-    for name in REPORT_NAMES:
+    missing = [name for name in REPORT_NAMES if not (resume and is_complete(spark, os.path.join(output_path, name)))]
+    if missing:
+        reports = reports_from_summary(_kept_summary(spark, summary, output_path, resume))
+    for written, name in enumerate(missing):
         path = os.path.join(output_path, name)
-        if resume and is_complete(spark, path):
-            continue
         if stop_after is not None and written >= stop_after:
             raise RunStopped(f"stopped before {name}")
         if resume:
-            write_report_atomically(spark, reports[name], path, report_order(name))
-        else:
-            write_report(reports[name], path, report_order(name))
-        written += 1
+            set_aside(spark, path)
+        write_report_atomically(spark, reports[name], path, report_order(name))
     if resume:
         record_run_status(spark, output_path, "SUCCEEDED")
     return {name: read_back(spark, output_path, name) for name in REPORT_NAMES}
 
 
+def _kept_summary(spark: SparkSession, summary: DataFrame, output_path: str, resume: bool) -> DataFrame:
+    """The run's summary as a table in ``output_path/_summary``, computed unless a stopped run has left it."""
+    folder = os.path.join(output_path, "_summary")
+    if not (resume and is_complete(spark, folder)):
+        staging = os.path.join(output_path, "_staging", f"summary-{uuid.uuid4().hex[:12]}")
+        summary.write.parquet(staging)
+        if resume:
+            set_aside(spark, folder)
+        commit_folder(spark, staging, folder)
+    return spark.read.schema(summary.schema).parquet(folder)
+
+
 def record_run_status(spark: SparkSession, output_path: str, status: str) -> None:
     """Append the run's final status as a one-line CSV in ``output_path/_status``."""
     folder = os.path.join(output_path, "_status", f"attempt-{uuid.uuid4().hex[:12]}")

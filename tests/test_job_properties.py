@@ -125,15 +125,13 @@ def test_analysis_setting_checks(spark, tables):
 
 def test_per_setting_counts_equal_separate_runs(spark, tables):
     from loglens.operators import aggregates
-    from loglens.plans.settings import all_settings, check_setting
+    from loglens.plans.settings import usable_settings
     from loglens.plans.warehouse import LogWarehouse
 
     got = {(r.setting_id, r.level): r.message_count for r in settings.level_counts_per_setting(spark, tables).collect()}
     wh = LogWarehouse(spark, tables)
     want = {}
-    for s in all_settings(spark, tables):
-        if not check_setting(spark, s).valid:
-            continue
+    for s in usable_settings(spark, tables):
         recs = wh.records(line_pattern=s.line_pattern, keep=["log_time", "level", "message"])
         for r in aggregates.level_counts_in_interval(recs, s.start_time, s.end_time, s.message_pattern).collect():
             want[(s.setting_id, r.level)] = r.message_count

@@ -70,5 +70,5 @@ def test_grouped_reports_read_the_lines_once(spark, tables, job):
 
 
 def test_reports_per_setting_read_the_lines_once_per_layout(spark, tables):
-    layouts = {s.line_pattern for s in settings.all_settings(spark, tables) if settings.check_setting(spark, s).valid}
+    layouts = {s.line_pattern for s in settings.usable_settings(spark, tables)}
     assert line_scans(settings.setting_run_reports(spark, tables)) == len(layouts)
