@@ -2,7 +2,8 @@
 
 Layout under the store folder:
 
-- ``data/batch=<b>/attempt=<a>/``: lines first stored by batch ``b``;
+- ``data/batch=<b>/attempt=<a>/bucket=<n>/``: lines first stored by batch ``b``,
+  by a bucket of their file, so that a merge reads only its own files' buckets;
 - ``hosts/batch=<b>/attempt=<a>/``: hosts filled in by batch ``b`` for stored
   lines whose host was null;
 - ``_commits/batch=<b>/attempt=<a>/``: one row marking that attempt of batch
@@ -20,15 +21,20 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import LINE_KEY, collapse_copies
 from loglens.sinks.files import committed_attempts, exists, mark_done
 
+FILE_BUCKETS = 256
 STORE_SCHEMA = "file_id long, line_no long, host string, value string, stored_at timestamp_ntz"
 
 
+def file_bucket() -> Column:
+    return F.pmod(F.xxhash64("file_id"), F.lit(FILE_BUCKETS)).cast("int")
+
+
 @dataclass
 class LineStore:
     spark: SparkSession
@@ -48,12 +54,17 @@ class LineStore:
     def _committed_paths(self, kind: str) -> list[str]:
         return [self._dir(kind, b, a) for b, a in self.commit_pairs()]
 
+    def _stored(self, paths: list[str]) -> DataFrame:
+        """Stored lines of some attempts with their ``bucket``; a filter on it skips the other buckets' files."""
+        lines = self.spark.read.schema(STORE_SCHEMA + ", bucket int").option("basePath", os.path.join(self.path, "data")).parquet(*paths)
+        return lines.select("file_id", "line_no", "host", "value", "stored_at", "bucket")
+
     def read(self) -> DataFrame:
         """The store: one row per key with ``host, value, stored_at``."""
         data_paths = self._committed_paths("data")
         if not data_paths:
             return self.spark.createDataFrame([], STORE_SCHEMA)
-        data = self.spark.read.schema(STORE_SCHEMA).parquet(*data_paths)
+        data = self._stored(data_paths).drop("bucket")
         host_paths = self._committed_paths("hosts")
         if not host_paths:
             return data
@@ -74,7 +85,7 @@ class LineStore:
         for b, a in self.commit_pairs():
             path = self._dir("data", b, a)
             if b == batch and exists(self.spark, path):
-                return self.spark.read.schema(STORE_SCHEMA).parquet(path)
+                return self._stored([path]).drop("bucket")
         return self.spark.createDataFrame([], STORE_SCHEMA)
 
     def merge(self, batch: str, lines: DataFrame) -> bool:
@@ -88,16 +99,16 @@ class LineStore:
         attempt = uuid.uuid4().hex[:12]
         incoming = collapse_copies(lines.select("file_id", "line_no", "host", "value", "received_at"))
         data_paths = self._committed_paths("data")
-        stored = (
-            self.spark.read.schema(STORE_SCHEMA).parquet(*data_paths)
-            if data_paths
-            else self.spark.createDataFrame([], STORE_SCHEMA)
-        )
+        stored = self.spark.createDataFrame([], STORE_SCHEMA)
+        if data_paths:
+            buckets = [r[0] for r in lines.select(file_bucket()).distinct().collect()]
+            stored = self._stored(data_paths).where(F.col("bucket").isin(buckets)).drop("bucket")
         fresh = incoming.join(stored.select(*LINE_KEY), list(LINE_KEY), "left_anti")
         (
-            fresh.select("file_id", "line_no", "host", "value", F.col("first_received_at").alias("stored_at"))
-            .sortWithinPartitions(*LINE_KEY)
-            .write.parquet(self._dir("data", batch, attempt))
+            fresh.select("file_id", "line_no", "host", "value", F.col("first_received_at").alias("stored_at"), file_bucket().alias("bucket"))
+            .sortWithinPartitions("bucket", *LINE_KEY)
+            .write.partitionBy("bucket")
+            .parquet(self._dir("data", batch, attempt))
         )
         # Stored lines still without a host: null when stored, and not filled by an earlier batch.
         unfilled = stored.where(F.col("host").isNull()).select(*LINE_KEY)

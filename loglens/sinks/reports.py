@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loglens.sinks.files import commit_folder
+from loglens.sinks.files import commit_folder, set_aside
 
 
 def write_report(
@@ -50,6 +50,20 @@ def write_report_atomically(
     commit_folder(spark, staging, path)
 
 
+def replace_report(
+    spark: SparkSession,
+    report: DataFrame,
+    path: str,
+    order_by: Sequence[str | Column] | None = None,
+) -> None:
+    """Publish a new version of a report at a fixed path; the version before it is kept in ``_previous``."""
+    parent, name = os.path.split(path.rstrip("/"))
+    staging = os.path.join(parent, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
+    write_report(report, staging, order_by)
+    set_aside(spark, path, "_previous")
+    commit_folder(spark, staging, path)
+
+
 def read_report(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """Read a report back with the key as text (``09`` stays ``09``) and a 64-bit count.
 

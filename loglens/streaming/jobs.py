@@ -28,10 +28,10 @@ from loglens.config import checkpoint_dir
 from loglens.functions.clock import event_time, is_valid_clock
 from loglens.functions.lines import strip_line
 from loglens.operators.parse import parse_logs, unparsed_lines
-from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, reports_from_summary, summary_columns
+from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, report_summary, reports_from_summary, summary_columns
 from loglens.sinks.epoch_tables import EpochTables
 from loglens.sinks.line_store import LineStore
-from loglens.sinks.reports import read_report, write_report
+from loglens.sinks.reports import read_report, replace_report
 from loglens.sources.tables import AnalysisSetting
 
 LINE_SCHEMA = "file_id long, line_no long, host string, value string, received_at timestamp_ntz"
@@ -140,16 +140,24 @@ def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # -- timed ERROR records --------------------------------------------------------
 
 
-def file_dimension(manifest: DataFrame) -> DataFrame:
-    """The manifest columns the stream jobs join."""
-    return manifest.select("file_id", "file_host", "log_date")
+PENDING_SCHEMA = "file_id long, line_no long, host string, log_time string, stored_at timestamp_ntz"
+Manifest = Callable[[], DataFrame]
 
 
-def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, files: DataFrame) -> DataFrame:
-    """New ERROR records with valid clocks in listed files, with ``event_time`` and host."""
+def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Manifest, tables: EpochTables, epoch: int) -> DataFrame:
+    """ERROR records with valid clocks in listed files, with ``event_time`` and host.
+
+    A line can arrive before its file is listed. Such records wait in the table
+    ``pending`` and come out with the first batch that finds their file in the
+    manifest, which is read anew for each batch.
+    """
     recs = parse_logs(new_lines, setting.line_pattern).where(
         (F.col("level") == "ERROR") & is_valid_clock("log_time")
     )
+    waiting = tables.latest("pending", PENDING_SCHEMA, before=epoch)
+    recs = recs.select(*waiting.columns).unionByName(waiting)
+    files = manifest().select("file_id", "file_host", "log_date")
+    tables.write("pending", epoch, recs.join(files, "file_id", "left_anti"))
     listed = recs.join(files, "file_id", "inner")
     return (
         listed.withColumn("event_time", event_time("log_date", "log_time"))
@@ -163,21 +171,21 @@ LATE_SCHEMA = "file_id long, line_no long, host string, event_time timestamp_ntz
 PROGRESS_SCHEMA = "max_received_at timestamp_ntz"
 
 
-def hourly_error_handler(setting: AnalysisSetting, manifest: DataFrame, allowed_delay_hours: int = 2) -> Handler:
+def hourly_error_handler(setting: AnalysisSetting, manifest: Manifest, allowed_delay_hours: int = 2) -> Handler:
     """Count on-time ERROR records per host and event hour; set late ones aside; emit final hours.
 
     A record is late when it first arrived more than ``allowed_delay_hours``
     after its event time. Lines arrive in time order, so once the latest
     arrival passes an hour's end plus the allowed delay, that hour can no
-    longer change and moves from ``open`` to the append-only ``final``.
+    longer change and moves from ``open`` to the append-only ``final``. Only
+    records whose file was listed later still add to it.
     """
     allowed_us = allowed_delay_hours * 3600 * 1_000_000
-    files = file_dimension(manifest)
 
     def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
         if tables.is_committed("progress", epoch):
             return
-        timed = _timed_errors(new_lines, setting, files)
+        timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("stored_at"))
         timed = timed.withColumn("delay_us", delay)
         tables.write(
@@ -204,7 +212,7 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: DataFrame, allowed_
         horizon = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         if horizon is not None:
             closes = F.timestamp_add("HOUR", F.lit(1 + allowed_delay_hours), F.col("hour_start"))
-            done = closes < F.lit(horizon)
+            done = closes < F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
             tables.write("final", epoch, merged.where(done))
             tables.write("open", epoch, merged.where(~done))
         else:
@@ -221,7 +229,7 @@ def hourly_error_result(spark: SparkSession, work_dir: str, flush: bool = True)
     final = tables.union("final", OPEN_SCHEMA)
     if flush:
         final = final.unionByName(tables.latest("open", OPEN_SCHEMA))
-    return final.where(F.col("errors") >= 1)
+    return final.groupBy("host", "hour_start").agg(F.sum("errors").alias("errors"))
 
 
 def late_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -234,14 +242,13 @@ WINDOW_SCHEMA = "host string, window_start timestamp_ntz, errors long, alerted b
 ALERT_SCHEMA = "host string, window_start timestamp_ntz, errors long"
 
 
-def error_alert_handler(setting: AnalysisSetting, manifest: DataFrame, threshold: int = 20, minutes: int = 5) -> Handler:
+def error_alert_handler(setting: AnalysisSetting, manifest: Manifest, threshold: int = 20, minutes: int = 5) -> Handler:
     """Keep ERROR counts per host and fixed ``minutes`` window; raise each window's alert once."""
-    files = file_dimension(manifest)
 
     def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
         if tables.is_committed("windows", epoch):
             return
-        timed = _timed_errors(new_lines, setting, files)
+        timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
         inc = timed.groupBy("host", F.window("event_time", f"{minutes} minutes")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("errors")
         )
@@ -272,42 +279,26 @@ def alert_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # -- the five reports, kept current --------------------------------------------
 
 SUMMARY_SCHEMA = "level string, hour string, matches boolean, inside boolean, n long, max_length long"
-REPORT_VERSION_SCHEMA = "folder string"
 
 
 def run_reports_handler(setting: AnalysisSetting, reports_root: str) -> Handler:
-    """Fold new records into the report summary and rewrite the five reports as a new version."""
+    """Fold new records into the report summary and replace the five reports in ``reports_root/<report>``."""
 
     def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
-        if tables.is_committed("report_version", epoch):
-            return
         recs = parse_logs(new_lines, setting.line_pattern).withColumns(summary_columns(setting))
-        inc = recs.groupBy("level", "hour", "matches", "inside").agg(
-            F.count(F.lit(1)).alias("n"), F.max("length").alias("max_length")
+        prev = tables.latest("summary", SUMMARY_SCHEMA, before=epoch)
+        inc = report_summary(recs).select(*prev.columns)
+        cur = prev.unionByName(inc).groupBy("level", "hour", "matches", "inside").agg(
+            F.sum("n").cast("long").alias("n"), F.max("max_length").cast("long").alias("max_length")
         )
-        if not tables.is_committed("summary", epoch):
-            prev = tables.latest("summary", SUMMARY_SCHEMA, before=epoch)
-            cur = prev.unionByName(inc).groupBy("level", "hour", "matches", "inside").agg(
-                F.sum("n").cast("long").alias("n"), F.max("max_length").cast("long").alias("max_length")
-            )
-            tables.write("summary", epoch, cur.coalesce(1))
-        summary = tables.version("summary", SUMMARY_SCHEMA, epoch)
-        folder = os.path.join(reports_root, f"epoch={epoch}-{os.urandom(6).hex()}")
-        reports = reports_from_summary(summary)
+        tables.write("summary", epoch, cur.coalesce(1))  # skipped if a stopped attempt has committed it
+        reports = reports_from_summary(tables.version("summary", SUMMARY_SCHEMA, epoch))
         for name in REPORT_NAMES:
-            write_report(reports[name], os.path.join(folder, name), report_order(name))
-        spark = batch.sparkSession
-        tables.write("report_version", epoch, spark.createDataFrame([(folder,)], REPORT_VERSION_SCHEMA))
+            replace_report(batch.sparkSession, reports[name], os.path.join(reports_root, name), report_order(name))
 
     return handle
 
 
-def current_reports(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
-    """The latest written version of each report, read back from its CSV files."""
-    rows = state_tables(spark, work_dir).latest("report_version", REPORT_VERSION_SCHEMA).collect()
-    if not rows:
-        return {}
-    folder = rows[0]["folder"]
-    return {
-        name: read_report(spark, os.path.join(folder, name), *REPORT_COLUMNS[name]) for name in REPORT_NAMES
-    }
+def current_reports(spark: SparkSession, reports_root: str) -> dict[str, DataFrame]:
+    """The reports as last published, read back from their CSV files."""
+    return {name: read_report(spark, os.path.join(reports_root, name), *REPORT_COLUMNS[name]) for name in REPORT_NAMES}

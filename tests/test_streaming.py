@@ -103,7 +103,7 @@ def test_hourly_errors_set_late_records_aside(spark, out_dir, delay_hours, count
     landing = os.path.join(out_dir, "landing")
     work = os.path.join(out_dir, "work")
     land(spark, landing, rows, "a")
-    jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.hourly_error_handler(AnalysisSetting(), manifest))
+    jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.hourly_error_handler(AnalysisSetting(), lambda: manifest))
     got = jobs.hourly_error_result(spark, work).collect()
     late = jobs.late_result(spark, work).collect()
     assert len(got) == counted and len(late) == 1 - counted
@@ -111,3 +111,34 @@ def test_hourly_errors_set_late_records_aside(spark, out_dir, delay_hours, count
         assert (got[0].host, got[0].hour_start, got[0].errors) == ("h9", dt.datetime(2026, 9, 1, 10), 1)
     else:
         assert late[0].delay_seconds == 3 * 3600 + 5
+
+
+def test_hours_are_whole_in_any_session_zone_and_late_listings_count(spark, out_dir):
+    """Made-up errors of one hour in three batches; one file is listed only after its line arrived."""
+    line = "10:{:02d}:00.000 [x] ERROR App.C$ - boom"
+    batches = [[(7, 1, None, line.format(1), 1)], [(8, 1, None, line.format(2), 3), (7, 2, None, line.format(3), 5)], [(7, 3, None, line.format(50), 51)], [(7, 4, None, "20:00:00.000 [x] INFO  App.C$ - end", 600)]]
+    landing, work, listed = os.path.join(out_dir, "landing"), os.path.join(out_dir, "work"), [7]
+
+    def manifest():
+        return spark.createDataFrame([(i, "h9", dt.date(2026, 9, 1)) for i in listed], "file_id long, file_host string, log_date date")
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for i, rows in enumerate(batches):
+            land(spark, landing, [(*r[:4], dt.datetime(2026, 9, 1, 10) + dt.timedelta(minutes=r[4])) for r in rows], f"p{i}")
+            listed[1:] = [8] if i == 3 else []
+            jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.hourly_error_handler(AnalysisSetting(), manifest))
+        got = [tuple(r) for r in jobs.hourly_error_result(spark, work).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("h9", dt.datetime(2026, 9, 1, 10), 4)]
+
+
+def test_reports_are_published_at_a_fixed_path(spark, out_dir):
+    landing, work, reports = (os.path.join(out_dir, name) for name in ("landing", "work", "reports"))
+    for i, part in enumerate((made_up_deliveries()[:5], made_up_deliveries()[5:])):
+        land(spark, landing, part, f"p{i}")
+        jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.run_reports_handler(AnalysisSetting(), reports))
+        counts = {r.level: r.message_count for r in jobs.current_reports(spark, reports)["task3"].collect()}
+        assert counts == ({"INFO": 1, "ERROR": 1, "WARN": 1}, {"INFO": 1, "ERROR": 2, "WARN": 1, "debug": 1})[i]
