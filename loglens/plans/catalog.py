@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "generated_log_roundtrip": generated.generated_log_roundtrip,
     "per_file_parse_stats": quality.per_file_parse_stats,
     "manifest_reconciliation": quality.manifest_reconciliation,
+    "host_silence_gaps": quality.host_silence_gaps,
     "late_arrivals": quality.late_arrivals,
     "arrival_delay_quantiles": quality.arrival_delay_quantiles,
     "minute_error_bursts": timeline.minute_error_bursts,

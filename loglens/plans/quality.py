@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import event_time, is_valid_clock
@@ -108,6 +108,26 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     )
 
 
+def host_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a host's log files grew but nothing of it was shipped, to spot shipper outages.
+
+    ``bytes_written`` is what was written in that hour; ``gap_start`` the first hour of the unbroken series of
+    such hours. A line without a host belongs to the alphabetically first host on its file's other lines.
+    """
+    wh = LogWarehouse(spark, tables_dir)
+    hour_of = lambda column: F.window(column, "1 hour")["start"].alias("hour_start")
+    growth = wh.table("file_growth").where("bytes_written > 0").groupBy("file_id", "host", "hour_start").agg(F.max("bytes_written").alias("n"))
+    ran = growth.groupBy("host", hour_of("hour_start")).agg(F.sum("n").alias("bytes_written"))
+    arrivals = wh.table("log_lines").groupBy("file_id", "host", hour_of("received_at")).agg(F.count(F.lit(1)).alias("n"))
+    first_host = arrivals.groupBy("file_id").agg(F.min("host").alias("first_host"))
+    shipped = arrivals.join(first_host, "file_id").select(F.coalesce("host", "first_host").alias("host"), "hour_start").distinct()
+    silent = ran.join(shipped, ["host", "hour_start"], "left_anti")
+    # Hours of one series have the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("host").orderBy("hour_start"))
+    series = silent.withColumn("series", F.timestamp_add("HOUR", -rank, F.col("hour_start")))
+    return series.withColumn("gap_start", F.min("hour_start").over(Window.partitionBy("host", "series"))).drop("series")
+
+
 # DuckDB statements of what these jobs return.
 
 PER_FILE_PARSE_STATS_SQL = f"""
@@ -142,3 +162,13 @@ SELECT file_id, line_no, event_time, first_received_at AS arrived_at,
        CAST(floor(epoch_us(first_received_at - event_time) / 1e6) AS BIGINT) AS delay_seconds
 FROM timed WHERE epoch_us(first_received_at - event_time) > 3600000000
 """
+
+HOST_SILENCE_GAPS_SQL = """
+WITH growth AS (SELECT DISTINCT ON (file_id, hour_start) * FROM file_growth WHERE bytes_written > 0),
+ran AS (SELECT host, date_trunc('hour', hour_start) AS hour_start, CAST(sum(bytes_written) AS BIGINT) AS bytes_written FROM growth GROUP BY 1, 2),
+hosts AS (SELECT file_id, min(host) AS first_host FROM log_lines GROUP BY 1),
+shipped AS (SELECT DISTINCT coalesce(host, first_host) AS host, date_trunc('hour', received_at) AS hour_start FROM log_lines JOIN hosts USING (file_id)),
+silent AS (SELECT * FROM ran ANTI JOIN shipped USING (host, hour_start)),
+numbered AS (SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY host ORDER BY hour_start)) AS series FROM silent)
+SELECT host, hour_start, bytes_written, min(hour_start) OVER (PARTITION BY host, series) AS gap_start FROM numbered
+"""
