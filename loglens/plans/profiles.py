@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.config import saved
 from loglens.functions.clock import hour_bucket, is_valid_clock
 from loglens.functions.text import message_length
 from loglens.operators.dedup import collapse_copies
@@ -221,6 +222,7 @@ def level_mix_shift_by_logger(spark: SparkSession, tables_dir: str) -> DataFrame
     daily = daily.withColumn(
         "share", F.col("records") / F.sum("records").over(Window.partitionBy("logger", "log_date"))
     )
+    daily = saved(daily)
     days = daily.select("logger", "log_date").distinct().withColumn(
         "prev_day", F.lag("log_date").over(Window.partitionBy("logger").orderBy("log_date"))
     )
