@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from loglens.config import ship_package
-from loglens.llm.components import saved
+from loglens.config import saved, ship_package
 from loglens.llm.vectors import hashed_sample, matrix, usable_vectors
 
 CENTROIDS = 64

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from loglens.config import ship_package
+from loglens.config import saved, ship_package
 from loglens.llm.byte_bpe import byte_letters, tokenizer_text
-from loglens.llm.components import saved
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.config import ship_package
-from loglens.llm.components import saved
+from loglens.config import saved, ship_package
 
 # The fixed kinds: pattern, the group that holds the secret, and its least length.
 PATTERNS = {

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.config import ship_package
-from loglens.llm.components import connected_components, saved
+from loglens.config import saved, ship_package
+from loglens.llm.components import connected_components
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
