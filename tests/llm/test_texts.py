@@ -114,3 +114,22 @@ def test_similar_lines_stay_once(spark, odd_docs, no_docs):
     assert by_id[1].removed_lines == 0 and by_id[2].removed_lines == 2 and by_id[2].text == ""
     assert by_id[3].text is None and by_id[5].text == " \n\t "
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
+
+
+def share_that_meets(spark, pairs):
+    """Share of pairs of lines whose signatures have a key in common."""
+    rows = [(2 * i + side, line) for i, pair in enumerate(pairs) for side, line in enumerate(pair)]
+    lines = line_dedup._lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    keys = {r.first_doc: set(r["keys"]) for r in line_dedup._signatures(lines).collect()}
+    return sum(not keys[2 * i].isdisjoint(keys[2 * i + 1]) for i in range(len(pairs))) / len(pairs)
+
+
+def random_words(rng, count):
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 7))) for _ in range(count))
+
+
+def test_lines_just_above_the_threshold_meet(spark):
+    rng = random.Random(12)
+    lines = [random_words(rng, 15) for _ in range(2000)]
+    # One other character in the middle changes 8 shingles of about 80: a similarity of 0.8 to 0.85.
+    assert share_that_meets(spark, [(line, line[:40] + "#" + line[41:]) for line in lines]) >= 0.99
