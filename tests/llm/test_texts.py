@@ -133,3 +133,10 @@ def test_lines_just_above_the_threshold_meet(spark):
     lines = [random_words(rng, 15) for _ in range(2000)]
     # One other character in the middle changes 8 shingles of about 80: a similarity of 0.8 to 0.85.
     assert share_that_meets(spark, [(line, line[:40] + "#" + line[41:]) for line in lines]) >= 0.99
+
+
+def test_lines_without_blanks_meet(spark):
+    rng = random.Random(13)
+    lines = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(rng.randint(14, 20))) for _ in range(1000)]
+    # One more character in front adds a shingle to between 7 and 13: a similarity of 0.87 or more.
+    assert share_that_meets(spark, [(line, "a" + line) for line in lines]) >= 0.99
