@@ -140,3 +140,27 @@ def test_lines_without_blanks_meet(spark):
     lines = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(rng.randint(14, 20))) for _ in range(1000)]
     # One more character in front adds a shingle to between 7 and 13: a similarity of 0.87 or more.
     assert share_that_meets(spark, [(line, "a" + line) for line in lines]) >= 0.99
+
+
+def test_components_are_those_of_all_pairs_in_a_bucket(spark):
+    rng = random.Random(14)
+    base = random_words(rng, 30)
+    lines = set()
+    while len(lines) < 400:  # variants of one line, of which many pairs are below the threshold
+        line = base
+        for at in rng.sample(range(len(base)), rng.randint(2, 4)):
+            line = line[:at] + rng.choice("#$%&") + line[at + 1 :]
+        lines.add(line)
+    docs = spark.createDataFrame(list(enumerate(sorted(lines))), "doc_id long, text string")
+    of = {r.first_doc: set(r["keys"]) for r in line_dedup._signatures(line_dedup._lines(docs)).collect()}
+    parts = [{line[i : i + line_dedup.SHINGLE] for i in range(len(line) - line_dedup.SHINGLE + 1)} for line in sorted(lines)]
+    group = list(range(len(parts)))
+    for i in group[:]:
+        for j in range(i):
+            if group[i] != group[j] and of[i] & of[j] and len(parts[i] & parts[j]) >= line_dedup.SIMILARITY * len(parts[i] | parts[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = {}
+    for r in line_dedup.line_components(docs).collect():
+        found.setdefault(r.component, set()).add(r.first_doc)
+    assert {frozenset(s) for s in found.values()} == {frozenset(i for i, g in enumerate(group) if g == label) for label in group}
