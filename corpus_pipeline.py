@@ -25,7 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Rejects documents without any language (null texts and those without a letter); labels a missing ``lang``."""
     ship_package(spark)
     found = language_id.identify(language_id.learn_prototypes(docs))
-    judged = docs.select(F.struct("*").alias("row"), found("text")["lang"].alias("own")).where(F.col("own") != language_id.UNDETERMINED)
+    judged = docs.select(F.struct("*").alias("row"), found("text")["lang"].alias("own"))
+    # Without any labelled document nothing is recognised, but texts with letters stay.
+    judged = judged.where((F.col("own") != language_id.UNDETERMINED) | F.col("row.text").rlike(r"\p{L}"))
     return judged.select(*(F.coalesce("row.lang", "own").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -66,16 +66,16 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 def learn_prototypes(labelled: DataFrame, texts_per_language: int = 4000) -> dict[str, list[float]]:
     """Prototype of every value of ``lang`` in ``labelled``, from its ``text``.
 
-    Learns from about ``texts_per_language`` texts of each language, chosen by a hash of the text, so
-    the cost of learning is bounded. Rows without a language or text are ignored.
+    Learns from about ``texts_per_language`` distinct texts of each language, chosen by a hash of the text, so
+    the cost of learning is bounded; a language with fewer gives all. Rows without a language or text are ignored.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, texts_per_language / n)))[F.col("lang")]
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}

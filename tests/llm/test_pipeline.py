@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,3 +23,10 @@ def test_clean_documents_stay(spark, tmp_path):
     rows = {r.doc_id: r for r in docs.collect()}
     assert rows[0].text == texts[0] and rows[1].text == texts[1] and 2 not in rows
     assert 3 not in rows or rows[3].text == ""
+
+
+def test_documents_stay_where_no_language_is_labelled(spark, odd_docs, tmp_path):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    with_letters = [r.text for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert sorted(r.text for r in kept) == sorted(with_letters)

@@ -36,6 +36,13 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert {r.f.lang for r in odd_docs.select(language_id.identify({})("text").alias("f")).collect()} == {"und"}
 
 
+def test_language_of_few_texts_in_many_copies_is_learned(spark):
+    rng = random.Random(5)
+    rows = [(prose(rng, "en", 12), "en") for _ in range(500)] + [(prose(rng, "de", 12), "de")] * 500
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert set(language_id.learn_prototypes(labelled, texts_per_language=20)) == {"en", "de"}
+
+
 def test_secret_formats(spark, odd_docs, no_docs):
     rng = random.Random(9)
     key = lambda: "K7-" + "".join(rng.choice("ABCDEFGHJKLM") for _ in range(4)) + "-" + "".join(rng.choice("0123456789") for _ in range(14))
