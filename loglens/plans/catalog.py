@@ -1,90 +1,52 @@
-"""Every batch job of the library by name, for the command line."""
+"""Every batch job of the library by name, for the command line.
+
+A job is a public function of a ``plans`` module that takes a session and a folder of tables and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import generated, models, profiles, quality, runs, selections, settings, store, tasks, text_mining, timeline
+from loglens.plans import (
+    cascades,
+    generated,
+    host_runs,
+    incidents,
+    models,
+    profiles,
+    quality,
+    revisions,
+    runs,
+    search,
+    selections,
+    settings,
+    sharing,
+    store,
+    tasks,
+    text_mining,
+    timeline,
+)
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    found = {}
+    for name, function in vars(module).items():
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(function)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+                found[name.removesuffix("_job")] = function
+    return found
+
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "level_counts": tasks.level_counts,
-    "level_counts_in_interval": tasks.level_counts_in_interval,
-    "hourly_error_counts": tasks.hourly_error_counts,
-    "rank_error_hours": tasks.rank_error_hours,
-    "max_message_length_by_level": tasks.max_message_length_by_level,
-    "run_log_reports": tasks.run_log_reports,
-    "resume_log_reports_after_stop": tasks.resume_log_reports_after_stop,
-    "host_run_reports": tasks.host_run_reports,
-    "daily_run_reports": tasks.daily_run_reports,
-    "read_log_lines": selections.read_log_lines,
-    "parse_logs": selections.parse_logs_job,
-    "dedup_log_lines": selections.dedup_log_lines,
-    "quarantine_unparsed_lines": selections.quarantine_unparsed_lines,
-    "error_records": selections.error_records,
-    "records_matching_token_pattern": selections.records_matching_token_pattern,
-    "records_in_time_interval": selections.records_in_time_interval,
-    "invalid_clock_records": selections.invalid_clock_records,
-    "message_lengths": selections.message_lengths,
-    "canonical_log_lines": selections.canonical_log_lines,
-    "recover_rejected_lines": selections.recover_rejected_lines,
-    "daily_level_counts": profiles.daily_level_counts,
-    "host_level_counts": profiles.host_level_counts,
-    "hourly_level_counts": profiles.hourly_level_counts,
-    "error_share_by_hour": profiles.error_share_by_hour,
-    "top_error_loggers": profiles.top_error_loggers,
-    "top_longest_messages": profiles.top_longest_messages,
-    "repeated_messages": profiles.repeated_messages,
-    "distinct_messages_per_level": profiles.distinct_messages_per_level,
-    "level_count_rollup": profiles.level_count_rollup,
-    "normalized_level_counts": profiles.normalized_level_counts,
-    "level_mix_shift_by_logger": profiles.level_mix_shift_by_logger,
-    "host_daily_volume": profiles.host_daily_volume,
-    "approx_distinct_messages_per_level": profiles.approx_distinct_messages_per_level,
-    "message_length_quantiles": profiles.message_length_quantiles,
-    "current_run_status": runs.current_run_status,
-    "run_status_summary": runs.run_status_summary,
-    "latest_successful_reports": runs.latest_successful_reports,
-    "runs_awaiting_resume": runs.runs_awaiting_resume,
-    "read_saved_reports": runs.read_saved_reports,
-    "rank_saved_hourly_reports": runs.rank_saved_hourly_reports,
-    "merge_saved_hourly_reports": runs.merge_saved_hourly_reports,
-    "report_copy_mismatches": runs.report_copy_mismatches,
-    "saved_report_drift": runs.saved_report_drift,
-    "validate_analysis_settings": settings.validate_analysis_settings,
-    "level_counts_per_setting": settings.level_counts_per_setting,
-    "setting_run_reports": settings.setting_run_reports,
-    "validate_generator_settings": generated.validate_generator_settings,
-    "generate_logs": generated.generate_logs,
-    "generate_daily_log_files": generated.generate_daily_log_files,
-    "generated_level_mix_check": generated.generated_level_mix_check,
-    "generated_log_roundtrip": generated.generated_log_roundtrip,
-    "per_file_parse_stats": quality.per_file_parse_stats,
-    "manifest_reconciliation": quality.manifest_reconciliation,
-    "host_silence_gaps": quality.host_silence_gaps,
-    "late_arrivals": quality.late_arrivals,
-    "arrival_delay_quantiles": quality.arrival_delay_quantiles,
-    "minute_error_bursts": timeline.minute_error_bursts,
-    "daily_running_error_totals": timeline.daily_running_error_totals,
-    "hour_over_hour_error_change": timeline.hour_over_hour_error_change,
-    "error_hour_outliers": timeline.error_hour_outliers,
-    "first_error_per_file": timeline.first_error_per_file,
-    "record_gap_stats": timeline.record_gap_stats,
-    "thread_sessions": timeline.thread_sessions,
-    "error_context_lines": timeline.error_context_lines,
-    "attach_stack_traces": timeline.attach_stack_traces,
-    "token_match_rate_by_level": text_mining.token_match_rate_by_level,
-    "token_pattern_instances": text_mining.token_pattern_instances,
-    "message_templates": text_mining.message_templates,
-    "error_template_first_seen": text_mining.error_template_first_seen,
-    "frequent_messages_approx": text_mining.frequent_messages_approx,
-    "stratified_line_sample": text_mining.stratified_line_sample,
-    "upsert_lines_into_store": store.upsert_lines_into_store,
-    "archive_lines_by_day": store.archive_lines_by_day,
-    "level_classifier_from_message": models.level_classifier_from_message,
-    "error_count_forecast": models.error_count_forecast,
-    "message_clusters": models.message_clusters,
-    "host_profile_clusters": models.host_profile_clusters,
-    "anomalous_host_days": models.anomalous_host_days,
+JOBS = {
+    name: job
+    for module in (
+        cascades, generated, host_runs, incidents, models, profiles, quality, revisions, runs, search, selections, settings, sharing, store, tasks,
+        text_mining, timeline,
+    )
+    for name, job in jobs_of(module).items()
 }

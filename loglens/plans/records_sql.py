@@ -74,3 +74,16 @@ runs AS (
   FROM run_states
 )
 """
+
+# Each file's place by its latest listing: host (else the first one on its lines) and the date in its name.
+PLACES_CTE = """
+listings AS (
+  SELECT file_id, arg_max({'host': host, 'path': file_path}, (discovered_at, coalesce(host, ''), file_path)) AS latest
+  FROM log_files GROUP BY file_id
+),
+places AS (
+  SELECT file_id, coalesce(l.latest.host, h.host) AS host,
+         try_strptime(regexp_extract(regexp_extract(l.latest.path, '[^/]*$'), '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')::DATE AS log_date
+  FROM listings l FULL JOIN (SELECT file_id, min(host) AS host FROM log_lines GROUP BY file_id) h USING (file_id)
+)
+"""

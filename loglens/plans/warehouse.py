@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.lines import file_date
 from loglens.operators.dedup import collapse_copies
 from loglens.operators.parse import parse_logs, unparsed_lines, with_parse_flag
 from loglens.sources.tables import (
@@ -105,6 +106,20 @@ class LogWarehouse:
         """One row per listed file: ``file_id, file_path, file_host, log_date``."""
         return file_manifest(self.spark, self.tables_dir)
 
+    def file_places(self) -> DataFrame:
+        """One row per file: ``file_id, place_host, log_date``, by the file's latest listing.
+
+        Where that has no host, or there is none, the first host on the file's lines counts. Files without a
+        listing, or without a date in their name, have a null day.
+        """
+        latest = F.max_by(F.struct("host", "file_path"), F.struct("discovered_at", "host", "file_path"))
+        listed = self.table("log_files").groupBy("file_id").agg(latest.alias("latest"))
+        listed = listed.select("file_id", F.col("latest.host").alias("listed_host"), file_date("latest.file_path").alias("log_date"))
+        named = listed.where("listed_host IS NOT NULL").select("file_id")
+        on_lines = self.table("log_lines").select("file_id", "host").join(named, "file_id", "left_anti").distinct()
+        hosts = on_lines.groupBy("file_id").agg(F.min("host").alias("line_host"))
+        return listed.join(hosts, "file_id", "full").select("file_id", F.coalesce("listed_host", "line_host").alias("place_host"), "log_date")
+
 
 def with_file_facts(per_file: DataFrame, manifest: DataFrame, how: str = "left") -> DataFrame:
     """Join rows keyed by ``file_id`` with the file manifest.
