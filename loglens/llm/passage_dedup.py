@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from loglens.config import ship_package
 
 WORDS = 20
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 3
 PHRASES_AT_ONCE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 NO_ID = (1 << 63) - 1
-ENTRY = "anchor long, doc_id long, version int, start int, copied int, content binary"
+# An index entry is one text of bytes: anchor (4), document (8), version (4) and start (4), which sort by place, then
+# the phrase hashes. Where ``COPIED`` stands for the start, known copies follow: start, phrases, source and its start.
+ENTRY = "entry binary"
+HEAD, COPIED = 5, 0xFFFFFFFF
+SIGN = 1 << 63
 PIECE = "doc_id long, version int, start int, phrases int, source_id long, source_start int"
 
 
@@ -60,16 +64,30 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()], counts.astype(np.int64)
 
 
-def _entries(places: pa.Table, numbers: np.ndarray, *columns) -> pa.RecordBatch:
-    """Rows of ``ENTRY`` for rows ``numbers`` of ``places``; the last of ``columns`` is the content as (values, row ends)."""
-    anchor, start, copied, (values, ends) = columns
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * 8
-    content = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-    ids = [places.column(name).combine_chunks().take(pa.array(numbers)) for name in ("doc_id", "version")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), *ids, pa.array(start.astype(np.int32)), pa.array(copied.astype(np.int32)), content],
-        ["anchor", "doc_id", "version", "start", "copied", "content"],
-    )
+def _entries(anchor: np.ndarray, ids: np.ndarray, versions: np.ndarray, start: np.ndarray, values: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``ENTRY``; ``ends`` tells where each entry's share of ``values`` ends."""
+    offsets = np.concatenate([[0], 2 * ends + HEAD * np.arange(1, len(ends) + 1)])
+    data, content = np.empty(offsets[-1], dtype=np.uint32), np.ones(offsets[-1], dtype=bool)
+    placed = ids.astype(np.uint64) ^ np.uint64(SIGN)
+    for at, part in enumerate((anchor >> np.uint64(32), placed >> np.uint64(32), placed & np.uint64(COPIED), versions, start)):
+        data[offsets[:-1] + at] = part.astype(np.uint32).byteswap()
+        content[offsets[:-1] + at] = False
+    data[content] = np.ascontiguousarray(values).view(np.uint32).ravel()
+    entries = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([entries], ["entry"])
+
+
+def _opened(entries: pa.Array) -> tuple[np.ndarray, ...]:
+    """Anchor, document, version, start, number of values and all values of index entries."""
+    offsets = np.frombuffer(entries.buffers()[1], dtype=np.int32)[entries.offset : entries.offset + len(entries) + 1] // 4
+    data = np.frombuffer(entries.buffers()[2], dtype=np.uint32)
+    heads = [data[offsets[:-1] + at].byteswap() for at in range(HEAD)]
+    content = np.ones(offsets[-1] - offsets[0], dtype=bool)
+    for at in range(HEAD):
+        content[offsets[:-1] - offsets[0] + at] = False
+    ids = ((heads[1].astype(np.uint64) << np.uint64(32)) | heads[2]) ^ np.uint64(SIGN)
+    values = data[offsets[0] : offsets[-1]][content].view(np.uint64)
+    return heads[0], ids.view(np.int64), heads[3].view(np.int32), heads[4], (np.diff(offsets) - HEAD) // 2, values
 
 
 def _breaks(*changes: np.ndarray) -> np.ndarray:
@@ -81,8 +99,8 @@ def index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Index entries (``ENTRY``) of the phrases of ``doc_id, version, text`` rows.
 
     An entry holds the hashes of neighbouring phrases with one anchor. A phrase that a batch has in an earlier
-    place too is a copy already: such stretches come out with ``copied`` phrases and their source, so a passage
-    in a third of all documents sends one entry per batch to its block.
+    place too is a copy already: a text's ``copied`` stretches of this kind come out in one entry, with their
+    sources and dealt by document, so a passage in a third of all documents sends one entry per batch to its block.
     """
     for batch in batches:
         table = pa.Table.from_batches([batch]).sort_by([("doc_id", "ascending"), ("version", "ascending")])
@@ -108,16 +126,21 @@ def index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new, old = np.flatnonzero(~repeat), np.flatnonzero(repeat)
             if len(new):
                 runs = _breaks(np.diff(new) != 1, np.diff(text[new]) != 0, anchor[new][1:] != anchor[new][:-1])
-                yield _entries(table, text[new[runs]], anchor[new[runs]], start[new[runs]], np.zeros(len(runs)), (phrase[new], np.append(runs[1:], len(new))))
+                begin = new[runs]
+                yield _entries(anchor[begin], ids[text[begin]], versions[text[begin]], start[begin], phrase[new], np.append(runs[1:], len(new)))
             if len(old):
                 runs = _breaks(np.diff(old) != 1, np.diff(text[old]) != 0, np.diff(source[old]) != 1, np.diff(text[source[old]]) != 0)
-                begin = old[runs]
-                origin = np.stack([ids[text[source[begin]]], start[source[begin]]], axis=1)
-                yield _entries(table, text[begin], phrase[begin], start[begin], np.diff(np.append(runs, len(old))), (origin, 2 * np.arange(1, len(runs) + 1)))
+                begin, phrases = old[runs], np.diff(np.append(runs, len(old)))
+                facts = np.stack([start[begin], phrases, ids[text[source[begin]]], start[source[begin]]], axis=1)
+                rows = _breaks(np.diff(text[begin]) != 0)
+                ends_of = np.append(rows[1:], len(begin))
+                whose = text[begin[rows]]
+                spread = _mixed(ids[whose].astype(np.uint64) * np.uint64(BASE))
+                yield _entries(spread, ids[whose], versions[whose], np.full(len(rows), COPIED), facts, 4 * ends_of)
 
 
 def copied_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches (``PIECE``) whose phrases stand earlier in their block, from entries sorted by anchor and place.
+    """Stretches (``PIECE``) whose phrases stand earlier in their block, from sorted entries.
 
     Blocks follow each other, so only the phrases of a block that goes on in the next batch are remembered.
     """
@@ -125,20 +148,16 @@ def copied_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, ids, versions, starts, copied = (batch.column(i).to_numpy() for i in range(5))
-        content = batch.column(5)
-        offsets = np.frombuffer(content.buffers()[1], dtype=np.int32)[content.offset : content.offset + len(content) + 1] // 8
-        values = np.frombuffer(content.buffers()[2], dtype=np.uint64)[offsets[0] : offsets[-1]]
-        sizes = np.diff(offsets)
-        done = copied > 0
+        anchor, ids, versions, starts, sizes, values = _opened(batch.column(0))
+        done = starts == COPIED
         if done.any():
-            origin = values[np.repeat(done, sizes)].view(np.int64).reshape(-1, 2)
-            yield _pieces(ids[done], versions[done], starts[done], copied[done], origin[:, 0], origin[:, 1])
+            facts = values[np.repeat(done, sizes)].view(np.int64).reshape(-1, 4).T
+            yield _pieces(np.repeat(ids[done], sizes[done] // 4), np.repeat(versions[done], sizes[done] // 4), *facts)
         values, sizes = values[np.repeat(~done, sizes)], sizes[~done]
         if not len(sizes):
             continue
         row = np.repeat(np.flatnonzero(~done), sizes)
-        start = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start = starts[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         phrases = {"anchor": anchor[row], "phrase": values, "id": ids[row], "version": versions[row], "start": start}
         before = len(known["phrase"]) if known is not None and phrases["anchor"][0] == open_anchor else 0
         if before:
@@ -183,7 +202,7 @@ def copied_factors(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     entries = _placed(docs).where("text IS NOT NULL").mapInArrow(index_entries, ENTRY)
-    sorted_blocks = entries.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "version", "start")
+    sorted_blocks = entries.repartition(F.substring("entry", 1, 4)).sortWithinPartitions("entry")
     pieces = sorted_blocks.mapInArrow(copied_pieces, PIECE)
     place = Window.partitionBy("doc_id", "version").orderBy("start", "source_id", "source_start")
     ahead = F.lag(F.struct(F.col("source_id").alias("id"), (F.col("source_start") - F.col("start")).alias("shift"), (F.col("start") + F.col("phrases")).alias("end"))).over(place)
