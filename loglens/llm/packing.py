@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from loglens.config import saved, ship_package
-from loglens.llm.byte_bpe import byte_letters, tokenizer_text
+from loglens.llm.byte_bpe import byte_letters, codec, tokenizer_text
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
@@ -65,7 +65,14 @@ def fast_encoder(tokenizer_json: str):
     added = {t["content"]: len(order) + i for i, t in enumerate(spec["added_tokens"])}
     ids = np.array([*(vocabulary[t] for t in order), *(t["id"] for t in spec["added_tokens"])], dtype="<u4")
     merger = tiktoken.Encoding("file", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: ids[merger.encode(text, allowed_special="all")]
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return ids[merger.encode(text, allowed_special="all")]
+        except ValueError:  # its pattern search gives up on very long runs of white space
+            return np.frombuffer(codec(tokenizer_json).encode(text), dtype="<u4")
+
+    return encode
 
 
 def cutter(spark: SparkSession, tokenizer_json: str, capacity: int):
