@@ -1,8 +1,7 @@
-"""Writers: report CSVs, daily text folders, the keyed line store and epoch-versioned tables."""
+"""Writers: report CSVs, daily text folders and the keyed line store."""
 
 from loglens.sinks.daily import write_daily_lines, write_daily_logs
-from loglens.sinks.epoch_tables import EpochTables
 from loglens.sinks.line_store import LineStore
 from loglens.sinks.reports import read_report, write_report, write_report_atomically
 
-__all__ = ["EpochTables", "LineStore", "read_report", "write_daily_lines", "write_daily_logs", "write_report", "write_report_atomically"]
+__all__ = ["LineStore", "read_report", "write_daily_lines", "write_daily_logs", "write_report", "write_report_atomically"]

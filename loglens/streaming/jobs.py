@@ -4,16 +4,16 @@ Every job reads the landing folder as a file stream (oldest files first,
 ``files_per_trigger`` files per micro-batch) and handles each micro-batch in
 ``foreachBatch``:
 
-1. the batch is merged into a keyed line store (``LineStore``); only lines
-   never stored before come out, each at its earliest arrival, so repeated
-   and late deliveries count once;
+1. repeated deliveries are dropped by a stateful operator (``first_deliveries``),
+   whose memory of seen lines lies in Spark's state store; only lines never
+   delivered before come out, each at its earliest arrival;
 2. the job turns those new lines into increments and folds them into its
-   state tables (``EpochTables``), versioned by the batch's epoch.
+   result tables (``ResultTables``), versioned by the batch's epoch.
 
-Spark's checkpoint records which files each epoch read; a restarted query
-replays an unfinished epoch with the same id, and every write of that epoch
-is skipped if it was already committed. Together this gives exactly-once
-results across restarts.
+Spark's checkpoint records which files each epoch read and which lines were seen;
+a restarted query replays an unfinished epoch with the same id, and every write
+of that epoch is skipped if it was already committed. Together this gives
+exactly-once results across restarts.
 """
 
 from __future__ import annotations
@@ -24,18 +24,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.config import checkpoint_dir
+from loglens.config import ship_package
 from loglens.functions.clock import event_time, is_valid_clock
 from loglens.functions.lines import strip_line
 from loglens.operators.parse import parse_logs, unparsed_lines
 from loglens.plans.tasks import REPORT_COLUMNS, REPORT_NAMES, report_order, report_summary, reports_from_summary, summary_columns
-from loglens.sinks.epoch_tables import EpochTables
-from loglens.sinks.line_store import LineStore
 from loglens.sinks.reports import read_report, replace_report
 from loglens.sources.tables import AnalysisSetting
+from loglens.streaming.dedup import first_deliveries
+from loglens.streaming.results import ResultTables
 
 LINE_SCHEMA = "file_id long, line_no long, host string, value string, received_at timestamp_ntz"
-Handler = Callable[[DataFrame, int, EpochTables, DataFrame], None]
+Handler = Callable[[DataFrame, int, ResultTables, DataFrame], None]
 
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -58,18 +58,20 @@ def run_incremental(
 
     Calling it again later continues from the checkpoint in ``work_dir``.
     """
-    checkpoint_dir(spark)
-    store = LineStore(spark, os.path.join(work_dir, "lines"))
-    tables = EpochTables(spark, os.path.join(work_dir, "state"))
+    ship_package(spark)
+    tables = ResultTables(spark, os.path.join(work_dir, "state"))
 
     def each(batch: DataFrame, epoch: int) -> None:
-        name = f"{epoch:012d}"
-        store.merge(name, batch)
-        new_lines = store.inserted(name).withColumn("value", strip_line("value"))
-        handler(new_lines, epoch, tables, batch)
+        batch = batch.persist()
+        try:
+            batch.count()  # brings the state forward even where the results of a replayed epoch exist already
+            new_lines = batch.withColumnRenamed("received_at", "stored_at").withColumn("value", strip_line("value"))
+            handler(new_lines, epoch, tables, batch)
+        finally:
+            batch.unpersist()
 
     query = (
-        line_stream(spark, source_dir, files_per_trigger)
+        first_deliveries(line_stream(spark, source_dir, files_per_trigger))
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
@@ -78,8 +80,8 @@ def run_incremental(
     query.awaitTermination()
 
 
-def state_tables(spark: SparkSession, work_dir: str) -> EpochTables:
-    return EpochTables(spark, os.path.join(work_dir, "state"))
+def state_tables(spark: SparkSession, work_dir: str) -> ResultTables:
+    return ResultTables(spark, os.path.join(work_dir, "state"))
 
 
 # -- per-level counts -------------------------------------------------------
@@ -90,8 +92,8 @@ LEVEL_COUNTS_SCHEMA = "level string, message_count long"
 def level_counts_handler(setting: AnalysisSetting) -> Handler:
     """Add the new records' levels to the running per-level counts."""
 
-    def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
-        if tables.is_committed("level_counts", epoch):
+    def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
+        if tables.has("level_counts", epoch):
             return
         inc = parse_logs(new_lines, setting.line_pattern).groupBy("level").agg(F.count(F.lit(1)).alias("message_count"))
         prev = tables.latest("level_counts", LEVEL_COUNTS_SCHEMA, before=epoch)
@@ -117,7 +119,7 @@ QUARANTINE_SCHEMA = "file_id long, line_no long, value string, first_received_at
 def parse_to_store_handler(setting: AnalysisSetting) -> Handler:
     """Append the new lines' records to ``records`` and the unparsed lines to ``quarantine``."""
 
-    def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
+    def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
         lines = new_lines.withColumnRenamed("stored_at", "first_received_at")
         recs = parse_logs(lines, setting.line_pattern).select(
             "file_id", "line_no", "log_time", "thread", "level", "logger", "message", "first_received_at"
@@ -130,11 +132,11 @@ def parse_to_store_handler(setting: AnalysisSetting) -> Handler:
 
 
 def records_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state_tables(spark, work_dir).union("records", RECORDS_SCHEMA)
+    return state_tables(spark, work_dir).read("records", RECORDS_SCHEMA)
 
 
 def quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state_tables(spark, work_dir).union("quarantine", QUARANTINE_SCHEMA)
+    return state_tables(spark, work_dir).read("quarantine", QUARANTINE_SCHEMA)
 
 
 # -- timed ERROR records --------------------------------------------------------
@@ -144,7 +146,7 @@ PENDING_SCHEMA = "file_id long, line_no long, host string, log_time string, stor
 Manifest = Callable[[], DataFrame]
 
 
-def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Manifest, tables: EpochTables, epoch: int) -> DataFrame:
+def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Manifest, tables: ResultTables, epoch: int) -> DataFrame:
     """ERROR records with valid clocks in listed files, with ``event_time`` and host.
 
     A line can arrive before its file is listed. Such records wait in the table
@@ -182,8 +184,8 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: Manifest, allowed_d
     """
     allowed_us = allowed_delay_hours * 3600 * 1_000_000
 
-    def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
-        if tables.is_committed("progress", epoch):
+    def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
+        if tables.has("progress", epoch):
             return
         timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("stored_at"))
@@ -226,14 +228,14 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: Manifest, allowed_d
 def hourly_error_result(spark: SparkSession, work_dir: str, flush: bool = True) -> DataFrame:
     """Emitted hours; with ``flush`` (input has ended) the still open hours too."""
     tables = state_tables(spark, work_dir)
-    final = tables.union("final", OPEN_SCHEMA)
+    final = tables.read("final", OPEN_SCHEMA)
     if flush:
         final = final.unionByName(tables.latest("open", OPEN_SCHEMA))
     return final.groupBy("host", "hour_start").agg(F.sum("errors").alias("errors"))
 
 
 def late_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state_tables(spark, work_dir).union("late", LATE_SCHEMA)
+    return state_tables(spark, work_dir).read("late", LATE_SCHEMA)
 
 
 # -- alerts -------------------------------------------------------------------
@@ -245,8 +247,8 @@ ALERT_SCHEMA = "host string, window_start timestamp_ntz, errors long"
 def error_alert_handler(setting: AnalysisSetting, manifest: Manifest, threshold: int = 20, minutes: int = 5) -> Handler:
     """Keep ERROR counts per host and fixed ``minutes`` window; raise each window's alert once."""
 
-    def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
-        if tables.is_committed("windows", epoch):
+    def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
+        if tables.has("windows", epoch):
             return
         timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
         inc = timed.groupBy("host", F.window("event_time", f"{minutes} minutes")["start"].alias("window_start")).agg(
@@ -267,7 +269,7 @@ def error_alert_handler(setting: AnalysisSetting, manifest: Manifest, threshold:
 
 def alerts_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Alerts as raised; a window's count is the one at the time it fired."""
-    return state_tables(spark, work_dir).union("alerts", ALERT_SCHEMA)
+    return state_tables(spark, work_dir).read("alerts", ALERT_SCHEMA)
 
 
 def alert_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -284,7 +286,7 @@ SUMMARY_SCHEMA = "level string, hour string, matches boolean, inside boolean, n
 def run_reports_handler(setting: AnalysisSetting, reports_root: str) -> Handler:
     """Fold new records into the report summary and replace the five reports in ``reports_root/<report>``."""
 
-    def handle(new_lines: DataFrame, epoch: int, tables: EpochTables, batch: DataFrame) -> None:
+    def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
         recs = parse_logs(new_lines, setting.line_pattern).withColumns(summary_columns(setting))
         prev = tables.latest("summary", SUMMARY_SCHEMA, before=epoch)
         inc = report_summary(recs).select(*prev.columns)
@@ -292,7 +294,7 @@ def run_reports_handler(setting: AnalysisSetting, reports_root: str) -> Handler:
             F.sum("n").cast("long").alias("n"), F.max("max_length").cast("long").alias("max_length")
         )
         tables.write("summary", epoch, cur.coalesce(1))  # skipped if a stopped attempt has committed it
-        reports = reports_from_summary(tables.version("summary", SUMMARY_SCHEMA, epoch))
+        reports = reports_from_summary(tables.read("summary", SUMMARY_SCHEMA, [epoch]))
         for name in REPORT_NAMES:
             replace_report(batch.sparkSession, reports[name], os.path.join(reports_root, name), report_order(name))
 

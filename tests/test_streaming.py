@@ -142,3 +142,28 @@ def test_reports_are_published_at_a_fixed_path(spark, out_dir):
         jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.run_reports_handler(AnalysisSetting(), reports))
         counts = {r.level: r.message_count for r in jobs.current_reports(spark, reports)["task3"].collect()}
         assert counts == ({"INFO": 1, "ERROR": 1, "WARN": 1}, {"INFO": 1, "ERROR": 2, "WARN": 1, "debug": 1})[i]
+
+
+def test_alerts_are_raised_once_across_a_restart(spark, out_dir):
+    """Made-up errors of one five-minute window in three batches, with copies; the second batch reaches the threshold."""
+    def errors(numbers, minute):
+        return [(7, n, None, f"10:01:{n:02d}.000 [x] ERROR App.C$ - boom", dt.datetime(2026, 9, 1, 10, minute)) for n in numbers]
+
+    manifest = spark.createDataFrame([(7, "h9", dt.date(2026, 9, 1))], "file_id long, file_host string, log_date date")
+    landing, work, raised = os.path.join(out_dir, "landing"), os.path.join(out_dir, "work"), []
+    for i, rows in enumerate((errors(range(1, 4), 2), errors(range(2, 7), 3), errors(range(1, 10), 4))):
+        land(spark, landing, rows, f"p{i}")
+        jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.error_alert_handler(AnalysisSetting(), lambda: manifest, threshold=5))
+        raised.append([tuple(r) for r in jobs.alerts_result(spark, work).collect()])
+    window = dt.datetime(2026, 9, 1, 10)
+    assert raised == [[], [("h9", window, 6)], [("h9", window, 6)]]
+    assert [tuple(r) for r in jobs.alert_counts_result(spark, work).collect()] == [("h9", window, 9)]
+
+
+def test_lines_beyond_one_block_and_in_late_copies_count_once(spark, out_dir):
+    lines = [(1, n, "h", f"12:00:00.000 [m] INFO  App.A$ - {n}", T0) for n in range(0, 40_000, 1000)]
+    landing, work = os.path.join(out_dir, "landing"), os.path.join(out_dir, "work")
+    for i, part in enumerate((lines[:30] + lines[:5], lines[20:])):
+        land(spark, landing, part, f"p{i}")
+        jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.level_counts_handler(AnalysisSetting()))
+    assert [tuple(r) for r in jobs.level_counts_result(spark, work).collect()] == [("INFO", 40)]
