@@ -2,8 +2,8 @@
 
 Entities of the fixed patterns are the seeds. The two words before a seed are a lexical pattern; other tokens
 with digits or an ``@`` that follow the same words are instances too. Pattern and instance scores reinforce
-each other over the graph of both: a pattern is as good as its instances on average, an instance as
-good as its patterns together. What confident patterns point at is reported as well. Everything runs as
+each other over the graph of both: a pattern is as good as the number and share of its trusted instances, an
+instance as good as its patterns together. What confident patterns point at is reported as well. Everything runs as
 DataFrame operations.
 """
 
@@ -20,13 +20,15 @@ from loglens.config import saved
 # the condition at the start (\G: where the last match ended) only save time and stack on long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PATTERNS = {"email": ("@", EMAIL), "ip": (".", IP), "card": (None, CARD), "phone": ("+", PHONE)}
 KINDS = [*PATTERNS, "context"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Two words, then a token that holds a digit or an @ sign.
-MENTION = r"(?<!\S)\S++\s\S++\s(?=[^\s0-9@]*+[0-9@])\S++"
+MENTION = r"(?<!\S)\S++\s++\S++\s++(?=[^\s0-9@]*+[0-9@])\S++"
+# Matches whose places are worked out together, so that the work grows with their number and not its square.
+STRETCH = 256
 SPANS = "array<struct<kind:string, start:int, stop:int, value:string>>"
 
 
@@ -37,14 +39,27 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     """
     turns = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"))
 
+    def length(turn: Column) -> Column:
+        return F.length(turn["gap"]) + F.coalesce(F.length(turn["value"]), F.lit(0))
+
     def step(seen: Column, turn: Column) -> Column:
-        start = seen["at"] + F.length(turn["gap"])
-        stop = start + F.coalesce(F.length(turn["value"]), F.lit(0))
+        start, stop = seen["at"] + F.length(turn["gap"]), seen["at"] + length(turn)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), turn["value"].alias("value"))
         return F.struct(stop.alias("at"), F.when(turn["value"].isNull(), seen["spans"]).otherwise(F.array_append(seen["spans"], span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(turns, begin, step, lambda seen: seen["spans"])
+    def spans_of(stretch: Column) -> Column:
+        begin = F.struct(stretch["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(stretch["turns"], begin, step, lambda seen: seen["spans"])
+
+    def placed(seen: Column, stretch: Column) -> Column:
+        """Adds a stretch with the place where it begins."""
+        after = seen["at"] + F.aggregate(stretch, F.lit(0), lambda total, turn: total + length(turn))
+        return F.struct(after.alias("at"), F.array_append(seen["stretches"], F.struct(seen["at"].alias("at"), stretch.alias("turns"))).alias("stretches"))
+
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.size(turns), F.lit(1)), F.lit(STRETCH)), lambda i: F.slice(turns, i, STRETCH))
+    none = F.array().cast("array<struct<at:int, turns:array<struct<gap:string, value:string>>>>")
+    stretches = F.aggregate(cut, F.struct(F.lit(0).alias("at"), none.alias("stretches")), placed, lambda seen: seen["stretches"])
+    return F.flatten(F.transform(stretches, spans_of))
 
 
 def _digits(value: Column) -> Column:
@@ -87,13 +102,15 @@ def score_graph(edges: DataFrame, rounds: int = 3, least_seeds: int = 3) -> Data
     """``pattern, instance`` pairs of an unseen instance with its ``score`` from 0 to 1.
 
     ``edges`` has one row per distinct ``pattern, instance, is_seed``. Seeds always score 1. Patterns with fewer
-    than ``least_seeds`` distinct seeds say nothing.
+    than ``least_seeds`` distinct seeds say nothing. Trust in a pattern grows with the share of trusted instances
+    times the logarithm of their number, so a well-supported pattern survives many unseen instances.
     """
     support = edges.groupBy("pattern").agg(F.count_if("is_seed").alias("seeds")).where(F.col("seeds") >= least_seeds)
     graph = saved(edges.join(support.select("pattern"), "pattern"))
     scored = graph.withColumn("score", F.col("is_seed").cast("double"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"))
+        weight = F.avg("score") * F.log2(F.sum("score"))
+        patterns = scored.groupBy("pattern").agg((1 - F.exp(-1.5 * F.greatest(weight, F.lit(0.0)))).alias("trust"))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
         instances = graph.join(patterns, "pattern").groupBy("instance").agg((1 - doubt).alias("belief"))
         scored = saved(graph.join(instances, "instance").select("pattern", "instance", "is_seed", F.when(F.col("is_seed"), 1.0).otherwise(F.col("belief")).alias("score")))
@@ -108,10 +125,10 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.9) -> DataFrame:
     read = docs.select("doc_id", fixed_spans(F.col("text")).alias("fixed"), mentions(F.col("text")).alias("mentions"))
     read = saved(read.withColumn("row", F.monotonically_increasing_id()))
     said = read.where(F.size("mentions") > 0).select("row", "fixed", F.explode("mentions").alias("m"))
-    words = F.regexp_extract("m.value", r"^(\S+\s\S+\s)", 1)
-    token = F.regexp_extract("m.value", r"^\S+\s\S+\s(\S*?)[.,;:!?)\]]*$", 1)
+    words = F.regexp_extract("m.value", r"^(\S+\s+\S+\s+)", 1)
+    token = F.regexp_extract("m.value", r"^\S+\s+\S+\s+(\S*?)[.,;:!?)\]]*$", 1)
     start = F.col("m.start") + F.length(words)
-    placed = said.select("row", "fixed", F.lower(F.regexp_replace(words, r"\s", " ")).alias("pattern"), token.alias("instance"), start.alias("start"), (start + F.length(token)).alias("stop"))
+    placed = said.select("row", "fixed", F.lower(F.regexp_replace(words, r"\s+", " ")).alias("pattern"), token.alias("instance"), start.alias("start"), (start + F.length(token)).alias("stop"))
     seed = F.get(F.filter("fixed", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start"))), F.lit(0))["value"]
     placed = placed.where("instance != ''").withColumn("seed", seed).drop("fixed")
     placed = placed.withColumns({"is_seed": F.col("seed").isNotNull(), "instance": F.coalesce("seed", "instance")})

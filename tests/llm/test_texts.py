@@ -171,3 +171,21 @@ def test_components_are_those_of_all_pairs_in_a_bucket(spark):
     for r in line_dedup.line_components(docs).collect():
         found.setdefault(r.component, set()).add(r.first_doc)
     assert {frozenset(s) for s in found.values()} == {frozenset(i for i, g in enumerate(group) if g == label) for label in group}
+
+
+def test_well_supported_phrases_find_many_unseen_identifiers(spark):
+    """Made-up members: 30 e-mail addresses and 40 unseen numbers after the same words, however these are spaced."""
+    gaps = [" ", "  ", "\n\n", "\r\n", "\t "]
+    rows = [(i, f"Please write{gaps[i % 5]}to{gaps[i % 3]}member{i}@club.example today.") for i in range(30)]
+    rows += [(100 + i, f"Please write{gaps[i % 5]}to{gaps[i % 4]}M-{i}77 today.") for i in range(40)]
+    rows += [(200 + i, f"The room number {i}00 is free, says page {i}.") for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    context = {r.doc_id: [s.value for s in r.spans if s.kind == "context"] for r in found}
+    assert all(context[100 + i] == [f"M-{i}77"] for i in range(40))
+    assert not any(context[200 + i] for i in range(40))
+
+
+def test_texts_full_of_numbers_take_linear_time(spark):
+    text = "see page 12 or 3.4 and " * 20_000 + "ann@mail.example 10.0.0.7"
+    (row,) = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.kind, text[s.start : s.stop]) for s in row.spans if s.kind != "context"] == [("email", "ann@mail.example"), ("ip", "10.0.0.7")]

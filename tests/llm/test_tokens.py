@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglens.llm.byte_bpe import BytePairCodec, encode_and_decode
@@ -73,3 +74,10 @@ def test_packed_pieces_tile_documents_and_sequences(odd_docs, no_docs, tokenizer
                 at += length
         assert sorted(pieces[key]) == sorted(expected)
     assert pack(no_docs, tokenizer_json).count() == 0
+
+
+def test_very_long_blanks_are_packed(spark, library, tokenizer_json):
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "word" + " " * 1_000_000 + "word"]
+    pieces = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_json)
+    lengths = {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert lengths == {i: len(ids_of(library, text)) + 1 for i, text in enumerate(texts)}
