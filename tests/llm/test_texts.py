@@ -149,6 +149,12 @@ def test_lines_without_blanks_meet(spark):
     assert share_that_meets(spark, [(line, "a" + line) for line in lines]) >= 0.99
 
 
+def test_text_of_very_many_repeated_lines_takes_linear_time(spark):
+    text = "\n".join(["a line that comes again and again", "another one of these"] * 50_000)
+    rows = line_dedup.without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.text, r.removed_lines) for r in rows] == [("a line that comes again and again\nanother one of these", 99_998)]
+
+
 def test_components_are_those_of_all_pairs_in_a_bucket(spark):
     rng = random.Random(14)
     base = random_words(rng, 30)
