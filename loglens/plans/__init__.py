@@ -4,5 +4,5 @@ Modules: ``tasks`` (the analysis reports and report runs), ``selections``
 (record-level jobs), ``profiles`` (volume profiles), ``quality``,
 ``timeline``, ``text_mining``, ``runs`` (run bookkeeping and saved reports),
 ``settings``, ``generated`` (synthetic logs), ``store`` (line store and
-archive) and ``models`` (MLlib jobs). ``catalog.JOBS`` maps names to jobs.
+archive), ``metrics``, ``hot_spots``, ``merging``, ``thinning`` and ``models`` (MLlib jobs). ``catalog.JOBS`` maps names to jobs.
 """

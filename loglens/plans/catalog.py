@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.plans import (
     cascades,
+    error_patterns,
     generated,
     host_runs,
+    hot_spots,
     incidents,
+    merging,
+    metrics,
     models,
     profiles,
     quality,
@@ -28,6 +32,7 @@ from loglens.plans import (
     store,
     tasks,
     text_mining,
+    thinning,
     timeline,
 )
 
@@ -45,8 +50,8 @@ def jobs_of(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataF
 JOBS = {
     name: job
     for module in (
-        cascades, generated, host_runs, incidents, models, profiles, quality, revisions, runs, search, selections, settings, sharing, store, tasks,
-        text_mining, timeline,
+        cascades, error_patterns, generated, host_runs, hot_spots, incidents, merging, metrics, models, profiles, quality, revisions, runs, search,
+        selections, settings, sharing, store, tasks, text_mining, thinning, timeline,
     )
     for name, job in jobs_of(module).items()
 }
