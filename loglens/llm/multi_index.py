@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 from loglens.config import saved, ship_package
 from loglens.llm.vectors import hashed_sample, matrix, usable_vectors
 
-CENTROIDS = 64
+LEAST_CENTROIDS, MOST_CENTROIDS = 64, 1024
+ENTRIES_PER_CELL = 24
 FIT_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 ENTRIES_AT_ONCE = 4096
-QUERIES_AT_ONCE = 1024
+QUERIES_AT_ONCE = 4096
+
+
+def centroids_for(entries: int) -> int:
+    """Centroids per half: cells keep their size as the table grows, up to a million cells."""
+    return min(MOST_CENTROIDS, max(LEAST_CENTROIDS, round((entries / ENTRIES_PER_CELL) ** 0.5)))
 
 
 def centroids(points: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
@@ -94,8 +100,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
     sample = matrix(hashed_sample(entries, FIT_ROWS, "embedding")["embedding"])
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    half = sample.shape[1] // 2
-    books = centroids(sample[:, :half], CENTROIDS), centroids(sample[:, half:], CENTROIDS)
+    half, count = sample.shape[1] // 2, centroids_for(entries.count())
+    books = centroids(sample[:, :half], count), centroids(sample[:, half:], count)
 
     @F.pandas_udf("left int, right int")
     def cell(column: pd.Series) -> pd.DataFrame:
@@ -121,18 +127,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
             rows.append(list(by_left.items()))
         return pd.Series(rows)
 
-    # Each left centroid's entries meet its queries in blocks of bounded size, whatever one cell holds.
-    blocks = {int(a): int(n) // ENTRIES_AT_ONCE + 1 for a, n in enumerate(sizes.sum(axis=1))}
-    of_left = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))
-    query_blocks = queries.count() // QUERIES_AT_ONCE + 1
-    asked = queries.withColumn("visit", F.explode(visits("query"))).select(
-        "query_id", "query", "visit.left", "visit.rights", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).alias("query_block"),
-        F.explode(F.sequence(F.lit(0), of_left[F.col("visit.left")] - 1)).alias("block"),
-    )
-    held = indexed.select(
-        "vec_id", "embedding", "left", "right", F.pmod(F.xxhash64("vec_id"), of_left[F.col("left")]).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(query_blocks - 1).cast("bigint"))).alias("query_block"),
-    )
+    visiting = saved(queries.withColumn("visit", F.explode(visits("query"))).select("query_id", "query", "visit.left", "visit.rights"))
+    asked, held = meeting_blocks(visiting, indexed)
 
     def rank_block(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
@@ -155,6 +151,25 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
     return ranked.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def meeting_blocks(visiting: DataFrame, indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and entries with the ``left, block, query_block`` in which they meet.
+
+    The entries of a left centroid and the queries that visit it are both cut into blocks of bounded size, whatever
+    one cell holds. So an entry is copied once for each block of queries that visit its own centroid, and not at
+    all if there are none.
+    """
+    entries = indexed.groupBy("left").agg(F.ceil(F.count(F.lit(1)) / ENTRIES_AT_ONCE).alias("blocks"))
+    queries = visiting.groupBy("left").agg(F.ceil(F.count(F.lit(1)) / QUERIES_AT_ONCE).alias("query_blocks"))
+    sizes = F.broadcast(entries.join(queries, "left"))  # at most one row per centroid
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    asked = visiting.join(sizes, "left").withColumn("query_block", F.pmod(F.xxhash64("query_id"), "query_blocks")).withColumn("block", every("blocks"))
+    held = indexed.join(sizes, "left").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("query_block", every("query_blocks"))
+    return asked.drop("blocks", "query_blocks"), held.drop("blocks", "query_blocks")
+
+
 def exact_neighbours(indexed: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """Exact neighbours of a bounded set of queries, with their cells: every task ranks its own vectors first."""
 

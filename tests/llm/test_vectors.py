@@ -58,3 +58,16 @@ def test_nearest_neighbours_reach_the_recall(spark, table):
     few = multi_index.nearest_neighbours(vectors.where("vec_id < 4"), F.col("vec_id") == 0)
     assert few.count() == 3
     assert multi_index.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_entries_are_copied_for_their_own_visitors_only(spark, monkeypatch):
+    """Made-up visits: many queries visit centroid 0, few visit 1, none visits 2."""
+    monkeypatch.setattr(multi_index, "ENTRIES_AT_ONCE", 50)
+    monkeypatch.setattr(multi_index, "QUERIES_AT_ONCE", 10)
+    visiting = spark.createDataFrame([(q, 0) for q in range(95)] + [(q, 1) for q in range(7)], "query_id long, left int")
+    entries = spark.createDataFrame([(v, v % 3) for v in range(360)], "vec_id long, left int")
+    asked, held = multi_index.meeting_blocks(visiting, entries)
+    copies = {r.left: r["count"] for r in held.groupBy("left").count().collect()}
+    assert copies == {0: 120 * 10, 1: 120}
+    met = asked.join(held, ["left", "block", "query_block"]).select("left", "query_id", "vec_id")
+    assert met.count() == met.distinct().count() == 120 * 95 + 120 * 7
