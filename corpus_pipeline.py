@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.config import fresh_output_dir, ship_package
-from loglens.llm import byte_bpe, language_id, line_dedup, packing, secret_scan, simhash
+from loglens.llm import byte_bpe, language_id, line_blocks, line_dedup, packing, secret_scan, simhash
 
 
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes lines out that stand, equal or nearly so, in an earlier place of the corpus."""
-    return _with_length(line_dedup.without_repeated_lines(docs), docs.columns)
+    return _with_length(line_dedup.without_repeated_lines(docs, line_blocks.line_components), docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from loglens.llm import language_id, line_dedup, personal_data, secret_scan
+from loglens.llm import language_id, line_blocks, line_dedup, personal_data, secret_scan
 
 WORDS = {
     "en": "the and with from river water house people other through before morning light stone bread".split(),
@@ -195,3 +195,28 @@ def test_texts_full_of_numbers_take_linear_time(spark):
     text = "see page 12 or 3.4 and " * 20_000 + "ann@mail.example 10.0.0.7"
     (row,) = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [(s.kind, text[s.start : s.stop]) for s in row.spans if s.kind != "context"] == [("email", "ann@mail.example"), ("ip", "10.0.0.7")]
+
+
+def test_lines_with_a_common_passage_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(15)
+    passage = random_words(rng, 20)
+    lines = [f"{random_words(rng, rng.randint(2, 8))} {passage} {random_words(rng, rng.randint(1, 8))}" for _ in range(150)]
+    lines += [line[:9] + "#" + line[10:] for line in lines[:50]]
+    monkeypatch.setattr(line_blocks, "BLOCK_CHARS", 5000)  # so that buckets are split into several blocks
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    keys = {r.first_doc: set(r["keys"]) for r in line_blocks._signatures(line_dedup._lines(docs)).collect()}
+    parts = [{line[i : i + line_dedup.SHINGLE] for i in range(len(line) - line_dedup.SHINGLE + 1)} for line in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if keys[i] & keys[j] and len(parts[i] & parts[j]) >= line_dedup.SIMILARITY * len(parts[i] | parts[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = {}
+    for r in line_blocks.line_components(docs).collect():
+        found.setdefault(r.component, set()).add(r.first_doc)
+    assert {frozenset(s) for s in found.values()} == {frozenset(i for i, g in enumerate(group) if g == label) for label in group}
+    assert len(found) <= 150
+    # Only links that join groups leave a block, however many pairs of it share a bucket.
+    rows = spark.createDataFrame([(1, i, i, line) for i, line in enumerate(lines)], "block long, line_id long, component long, line string").toPandas()
+    assert len(line_blocks._links_of_blocks(rows)) < len(lines)
