@@ -72,3 +72,10 @@ def test_grouped_reports_read_the_lines_once(spark, tables, job):
 def test_reports_per_setting_read_the_lines_once_per_layout(spark, tables):
     layouts = {s.line_pattern for s in settings.usable_settings(spark, tables)}
     assert line_scans(settings.setting_run_reports(spark, tables)) == len(layouts)
+
+
+def test_patterns_of_settings_are_evaluated_once_per_line(spark, tables):
+    per_setting = [settings.setting_run_reports(spark, tables), settings.level_counts_per_setting(spark, tables)]
+    for df in per_setting:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("(?i)timeout|retry") == 1  # the message pattern of one setting
