@@ -9,6 +9,7 @@ import pytest
 
 from loglens.operators.sequences import preceding_rows
 from loglens.plans import profiles, selections, settings, tasks, timeline
+from loglens.plans.error_patterns import error_hours
 from loglens.plans.host_runs import reports_of
 from loglens.plans.warehouse import LogWarehouse
 
@@ -79,6 +80,6 @@ def test_patterns_of_settings_are_evaluated_once_per_line(spark, tables):
     wh, usable = LogWarehouse(spark, tables), settings.usable_settings(spark, tables)
     wanted = spark.createDataFrame([("h", 4)], "host string, setting_id long")
     per_setting = [settings.setting_run_reports(spark, tables), settings.level_counts_per_setting(spark, tables)]
-    for df in (*per_setting, reports_of(wh, usable, wanted)):
+    for df in (*per_setting, reports_of(wh, usable, wanted), error_hours(wh.shipped_lines(), usable)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("(?i)timeout|retry") == 1  # the message pattern of one setting
