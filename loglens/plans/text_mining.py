@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.text import mask_digits, message_length
+from loglens.operators.dedup import collapse_copies
 from loglens.operators.filters import message_matches
 from loglens.operators.parse import parse_logs
 from loglens.operators.sketches import heavy_hitters
@@ -105,8 +106,9 @@ def stratified_line_sample(
     no kept record contributes its record with the smallest hash.
 
     The per-level check needs no collapse of copies (copies share their
-    hash), so it is a plain hash aggregate over the parsed lines; its one row
-    per level is then broadcast, after a size check, into the sampling pass.
+    hash), so it is a plain hash aggregate over the parsed lines. Records of
+    levels without a kept one are found by level and hash together, so a
+    frequent level is spread over all tasks.
     """
     wh = LogWarehouse(spark, tables_dir)
     setting = wh.setting(1)
@@ -119,11 +121,10 @@ def stratified_line_sample(
     per_level = lines.groupBy("level").agg(
         F.max((F.col("u") < fraction).cast("int")).alias("any_kept"), F.min("u").alias("min_u")
     )
-    recs = score(wh.records(setting, keep=["level", "message"]))
-    chosen = recs.join(per_level, "level", "inner").where(
-        (F.col("u") < fraction) | ((F.col("any_kept") == 0) & (F.col("u") == F.col("min_u")))
-    )
-    return chosen.select("file_id", "line_no", "level", "message")
+    columns = ["file_id", "line_no", "level", "message"]
+    missing = per_level.where("any_kept = 0").select("level", F.col("min_u").alias("u"))
+    least = lines.where(F.col("u") >= fraction).join(missing, ["level", "u"], "left_semi")
+    return collapse_copies(lines.where(F.col("u") < fraction).select(columns).unionAll(least.select(columns)))
 
 
 def error_template_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from loglens.operators.sequences import preceding_rows
 from loglens.plans import profiles, selections, settings, tasks, timeline
 from loglens.plans.error_patterns import error_hours
 from loglens.plans.host_runs import reports_of
+from loglens.plans.text_mining import stratified_line_sample
 from loglens.plans.warehouse import LogWarehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -83,3 +84,8 @@ def test_patterns_of_settings_are_evaluated_once_per_line(spark, tables):
     for df in (*per_setting, reports_of(wh, usable, wanted), error_hours(wh.shipped_lines(), usable)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("(?i)timeout|retry") == 1  # the message pattern of one setting
+
+
+def test_sampled_levels_are_spread_over_tasks(spark, tables):
+    plan = stratified_line_sample(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Join [level#" in plan and not re.search(r"Join \[level#\d+\]", plan)
