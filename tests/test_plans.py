@@ -11,6 +11,7 @@ from loglens.operators.sequences import preceding_rows
 from loglens.plans import profiles, selections, settings, tasks, timeline
 from loglens.plans.error_patterns import error_hours
 from loglens.plans.host_runs import reports_of
+from loglens.plans.search import word_index
 from loglens.plans.text_mining import stratified_line_sample
 from loglens.plans.warehouse import LogWarehouse
 
@@ -89,3 +90,8 @@ def test_patterns_of_settings_are_evaluated_once_per_line(spark, tables):
 def test_sampled_levels_are_spread_over_tasks(spark, tables):
     plan = stratified_line_sample(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Join [level#" in plan and not re.search(r"Join \[level#\d+\]", plan)
+
+
+def test_words_of_a_message_are_split_once(spark, tables):
+    plan = word_index(LogWarehouse(spark, tables).records(keep=["message"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
