@@ -11,6 +11,7 @@ from loglens.operators.sequences import preceding_rows
 from loglens.plans import profiles, selections, settings, tasks, timeline
 from loglens.plans.error_patterns import error_hours
 from loglens.plans.host_runs import reports_of
+from loglens.plans.merging import merged_lines
 from loglens.plans.search import word_index
 from loglens.plans.text_mining import stratified_line_sample
 from loglens.plans.warehouse import LogWarehouse
@@ -92,6 +93,12 @@ def test_sampled_levels_are_spread_over_tasks(spark, tables):
     assert "Join [level#" in plan and not re.search(r"Join \[level#\d+\]", plan)
 
 
+def test_merged_texts_are_shuffled_by_their_key_only(spark, tables):
+    wh = LogWarehouse(spark, tables)
+    plan = merged_lines(wh, wh.file_places().where("log_date IS NOT NULL"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*value#", plan)
+
+
 def test_words_of_a_message_are_split_once(spark, tables):
     plan = word_index(LogWarehouse(spark, tables).records(keep=["message"]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
