@@ -24,7 +24,8 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents without any language (null texts and those without a letter); labels a missing ``lang``."""
     ship_package(spark)
-    found = language_id.identify(language_id.learn_prototypes(docs))
+    # Called nondeterministic, the function runs once a text; else the filter below has a run, and a Python worker, of its own.
+    found = language_id.identify(language_id.learn_prototypes(docs)).asNondeterministic()
     judged = docs.select(F.struct("*").alias("row"), found("text")["lang"].alias("own"))
     # Without any labelled document nothing is recognised, but texts with letters stay.
     judged = judged.where((F.col("own") != language_id.UNDETERMINED) | F.col("row.text").rlike(r"\p{L}"))

@@ -128,7 +128,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, null last."""
     ship_package(docs.sparkSession)
-    printed = docs.select(F.struct("*").alias("row"), fingerprints(shingle_words)("text").alias("fp"))
+    # Called nondeterministic, the function runs once a text; else the join's check for nulls has a run, and a Python worker, of its own.
+    printed = docs.select(F.struct("*").alias("row"), fingerprints(shingle_words).asNondeterministic()("text").alias("fp"))
     labelled = _grouped(saved(printed.select("row.doc_id", "fp")), max_distance)
     first = F.min(F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "fp")).alias("first")
     chosen = labelled.groupBy("component").agg(first).select("first.first_doc", F.col("first.fp").alias("kept"))

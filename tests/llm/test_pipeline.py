@@ -30,3 +30,9 @@ def test_documents_stay_where_no_language_is_labelled(spark, odd_docs, tmp_path)
     kept = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
     with_letters = [r.text for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
     assert sorted(r.text for r in kept) == sorted(with_letters)
+
+
+def test_a_task_needs_one_python_worker(spark, odd_docs):
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_near_duplicates, corpus_pipeline.without_secrets):
+        plan = stage(spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
