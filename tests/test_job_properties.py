@@ -159,6 +159,12 @@ def test_archive_reads_back_the_distinct_lines(spark, tables, out_dir):
     assert store.read_archive(spark, out_dir).count() == want.count()
 
 
+def test_archive_is_listed_from_its_root(spark, tables, out_dir):
+    store.archive_lines_by_day(spark, tables, out_dir)
+    plan = store.read_archive(spark, out_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan
+
+
 def test_saved_report_drift_is_consistent(spark, tables):
     from loglens.plans import runs, tasks
 
