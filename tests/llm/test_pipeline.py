@@ -36,3 +36,11 @@ def test_a_task_needs_one_python_worker(spark, odd_docs):
     for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_near_duplicates, corpus_pipeline.without_secrets):
         plan = stage(spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1
+
+
+def test_line_deduplication_needs_no_python_workers(spark, odd_docs, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("a Python function for the executors")
+
+    monkeypatch.setattr(F, "pandas_udf", refuse)
+    assert corpus_pipeline.unrepeated_lines(spark, odd_docs, "").count() == odd_docs.count()

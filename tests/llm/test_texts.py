@@ -220,3 +220,17 @@ def test_lines_with_a_common_passage_are_compared_in_blocks(spark, monkeypatch):
     # Only links that join groups leave a block, however many pairs of it share a bucket.
     rows = spark.createDataFrame([(1, i, i, line) for i, line in enumerate(lines)], "block long, line_id long, component long, line string").toPandas()
     assert len(line_blocks._links_of_blocks(rows)) < len(lines)
+
+
+def test_only_similar_lines_of_a_bucket_make_links(spark, monkeypatch):
+    rng = random.Random(16)
+    passage = random_words(rng, 20)
+    lines = [f"{random_words(rng, rng.randint(2, 8))} {passage} {random_words(rng, rng.randint(1, 8))}" for _ in range(150)]
+    lines += [line[:9] + "#" + line[10:] for line in lines[:50]]
+    monkeypatch.setattr(line_dedup, "BLOCK", 30)  # so that the bucket is split into several blocks
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    buckets, groups = texts.select(F.lit(1).alias("key"), "line_id"), texts.select("line_id", F.col("line_id").alias("component"))
+    found = {frozenset(r) for r in line_dedup._links_across(buckets, groups, texts).collect()}
+    parts = [{line[i : i + line_dedup.SHINGLE] for i in range(len(line) - line_dedup.SHINGLE + 1)} for line in lines]
+    alike = {frozenset((i, j)) for i in range(200) for j in range(i) if len(parts[i] & parts[j]) >= line_dedup.SIMILARITY * len(parts[i] | parts[j])}
+    assert found == alike and 50 <= len(alike) < 5000
