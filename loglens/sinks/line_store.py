upsert_lines_into_store: read each batch once, write fewer files

Symptom: A merge into the line store read and collapsed its batch three times, and every write task left a file in each of the 256 buckets, so later merges opened thousands of tiny files.
Evidence: Over 1,634,983 distinct lines the job read 50.1 million rows, and reading the final store took 2,533 tasks.
Fix: The collapsed batch is kept on local disk while it is merged, and its new lines are gathered by bucket before the write; a bucket too large for one task is split. The first merge no longer joins with an empty store.
Effect: at 1 GB of input CPU 2075 -> 1315 s, shuffle 5.51 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 24.89 -> 13.36 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 6093 -> 3375 s, shuffle 33.50 -> 33.75 GB, spill 0.00 -> 0.00 GB, read 127.12 -> 75.70 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1971 -> 1324 s, shuffle 5.51 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 24.89 -> 13.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -21,6 +21,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,15 +98,27 @@ class LineStore:
         if batch in self.committed_batches():
             return False
         attempt = uuid.uuid4().hex[:12]
-        incoming = collapse_copies(lines.select("file_id", "line_no", "host", "value", "received_at"))
+        # Kept on disk while it is merged, so that the batch is read and collapsed once.
+        incoming = collapse_copies(lines.select("file_id", "line_no", "host", "value", "received_at")).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._write_attempt(batch, attempt, incoming)
+        finally:
+            incoming.unpersist()
+        mark_done(self.spark, self._dir("_commits", batch, attempt))
+        return True
+
+    def _write_attempt(self, batch: str, attempt: str, incoming: DataFrame) -> None:
+        """Write the new lines of a batch, and the hosts that it fills in, into the folders of one attempt."""
         data_paths = self._committed_paths("data")
-        stored = self.spark.createDataFrame([], STORE_SCHEMA)
         if data_paths:
-            buckets = [r[0] for r in lines.select(file_bucket()).distinct().collect()]
+            buckets = [r[0] for r in incoming.select(file_bucket()).distinct().collect()]
             stored = self._stored(data_paths).where(F.col("bucket").isin(buckets)).drop("bucket")
+        else:
+            stored = self.spark.createDataFrame([], STORE_SCHEMA).where(F.lit(False))  # known to be empty: Spark plans no join
         fresh = incoming.join(stored.select(*LINE_KEY), list(LINE_KEY), "left_anti")
         (
             fresh.select("file_id", "line_no", "host", "value", F.col("first_received_at").alias("stored_at"), file_bucket().alias("bucket"))
+            .hint("rebalance", "bucket")  # few files per bucket; a bucket too large for one task is split
             .sortWithinPartitions("bucket", *LINE_KEY)
             .write.partitionBy("bucket")
             .parquet(self._dir("data", batch, attempt))
@@ -123,5 +136,3 @@ class LineStore:
             .select(*LINE_KEY, F.col("new_host").alias("host"))
         )
         fills.write.parquet(self._dir("hosts", batch, attempt))
-        mark_done(self.spark, self._dir("_commits", batch, attempt))
-        return True

@@ -54,6 +54,52 @@ def test_line_store_merges_are_idempotent_and_fill_hosts(spark, out_dir):
     assert store.inserted("2026-09-03").count() == 1
 
 
+def test_line_store_reads_a_batch_once(spark, out_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            rows_read.add(len(frame))
+            yield frame
+
+    rows = made_up_deliveries()
+    store = LineStore(spark, os.path.join(out_dir, "store"))
+    for name, part in (("a", rows[:5]), ("b", rows[5:])):
+        store.merge(name, spark.createDataFrame(part, SCHEMA).mapInPandas(counted, SCHEMA))
+    assert rows_read.value == len(rows)
+    assert store.read().count() == 6
+
+
+def test_line_store_writes_few_files_per_bucket(spark, out_dir):
+    """Made-up lines of three files, dealt over all shuffle partitions as if each were large."""
+    lines = [(n % 3, n, "h", f"line {n}", T0) for n in range(300)]
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = LineStore(spark, os.path.join(out_dir, "store"))
+        store.merge("a", spark.createDataFrame(lines, SCHEMA))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert len(store.inserted("a").inputFiles()) == 3
+
+
+def test_line_store_keeps_odd_lines(spark, out_dir):
+    """Made-up lines without a number or text, and one key with two texts."""
+    day = dt.timedelta(days=1)
+    first = [(1, None, "h", "no number", T0), (1, 1, None, None, T0), (1, 2, None, "x", T0), (1, 2, None, "y", T0)]
+    again = [(*r[:2], "h2", r[3], T0 + day) for r in first]
+    store = LineStore(spark, os.path.join(out_dir, "store"))
+    for name, rows in (("a", first), ("b", again), ("c", [])):
+        store.merge(name, spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, store.read().collect()), key=str) == [
+        (1, 1, "h2", None, T0),
+        (1, 2, "h2", "x", T0),
+        (1, 2, "h2", "y", T0),
+        (1, None, "h", "no number", T0),
+        (1, None, "h2", "no number", T0 + day),
+    ]
+
+
 def test_stream_counts_equal_batch_across_a_restart(spark, out_dir):
     rows = made_up_deliveries()
     landing = os.path.join(out_dir, "landing")
