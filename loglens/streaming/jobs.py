stream_hourly_error_counts: find a batch's errors once

Symptom: Each micro-batch parsed its lines and joined them with the file manifest again for each of the tables pending, late, final and open.
Evidence: Over 1,659,506 delivered lines the job took 958 CPU seconds a GB; its plans held 126 aggregates and 33 broadcast joins. A test counted four reads of the manifest per batch.
Fix: One left join marks the errors whose file is listed. Its narrow rows stay on local disk until the batch's tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1994 -> 1643 s, shuffle 3.33 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 13.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6198 -> 5173 s, shuffle 20.00 -> 19.95 GB, spill 0.00 -> 0.00 GB, read 119.98 -> 78.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 2042 -> 1758 s, shuffle 3.33 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 13.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,8 +19,10 @@ exactly-once results across restarts.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,16 @@ def run_incremental(
     query.awaitTermination()
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` on local disk for as long as a handler needs them, so that several writes compute them once."""
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def state_tables(spark: SparkSession, work_dir: str) -> ResultTables:
     return ResultTables(spark, os.path.join(work_dir, "state"))
 
@@ -146,8 +158,8 @@ PENDING_SCHEMA = "file_id long, line_no long, host string, log_time string, stor
 Manifest = Callable[[], DataFrame]
 
 
-def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Manifest, tables: ResultTables, epoch: int) -> DataFrame:
-    """ERROR records with valid clocks in listed files, with ``event_time`` and host.
+def _placed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Manifest, tables: ResultTables, epoch: int) -> DataFrame:
+    """ERROR records with valid clocks, new ones and waiting ones, with their file's host and day; ``listed`` is null without a file.
 
     A line can arrive before its file is listed. Such records wait in the table
     ``pending`` and come out with the first batch that finds their file in the
@@ -157,12 +169,17 @@ def _timed_errors(new_lines: DataFrame, setting: AnalysisSetting, manifest: Mani
         (F.col("level") == "ERROR") & is_valid_clock("log_time")
     )
     waiting = tables.latest("pending", PENDING_SCHEMA, before=epoch)
-    recs = recs.select(*waiting.columns).unionByName(waiting)
-    files = manifest().select("file_id", "file_host", "log_date")
-    tables.write("pending", epoch, recs.join(files, "file_id", "left_anti"))
-    listed = recs.join(files, "file_id", "inner")
+    files = manifest().select("file_id", "file_host", "log_date", F.lit(True).alias("listed"))
+    return recs.select(*waiting.columns).unionByName(waiting).join(files, "file_id", "left")
+
+
+def _timed_errors(placed: DataFrame, tables: ResultTables, epoch: int) -> DataFrame:
+    """The placed errors of listed files, with ``event_time`` and host; the others are written to ``pending``."""
+    pending = placed.where(F.col("listed").isNull())
+    tables.write("pending", epoch, pending.select("file_id", "line_no", "host", "log_time", "stored_at"))
     return (
-        listed.withColumn("event_time", event_time("log_date", "log_time"))
+        placed.where("listed")
+        .withColumn("event_time", event_time("log_date", "log_time"))
         .where(F.col("event_time").isNotNull())
         .withColumn("host", F.coalesce("file_host", "host"))
     )
@@ -187,39 +204,40 @@ def hourly_error_handler(setting: AnalysisSetting, manifest: Manifest, allowed_d
     def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
         if tables.has("progress", epoch):
             return
-        timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
-        delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("stored_at"))
-        timed = timed.withColumn("delay_us", delay)
-        tables.write(
-            "late",
-            epoch,
-            timed.where(F.col("delay_us") > allowed_us).select(
-                "file_id",
-                "line_no",
-                "host",
-                "event_time",
-                F.col("stored_at").alias("received_at"),
-                F.floor(F.col("delay_us") / 1_000_000).cast("long").alias("delay_seconds"),
-            ),
-        )
-        inc = (
-            timed.where(F.col("delay_us") <= allowed_us)
-            .groupBy("host", F.window("event_time", "1 hour")["start"].alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("errors"))
-        )
-        prev_open = tables.latest("open", OPEN_SCHEMA, before=epoch)
-        merged = prev_open.unionByName(inc).groupBy("host", "hour_start").agg(F.sum("errors").cast("long").alias("errors"))
-        prev_max = tables.latest("progress", PROGRESS_SCHEMA, before=epoch).agg(F.max("max_received_at")).collect()[0][0]
-        batch_max = batch.agg(F.max("received_at")).collect()[0][0]
-        horizon = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        if horizon is not None:
-            closes = F.timestamp_add("HOUR", F.lit(1 + allowed_delay_hours), F.col("hour_start"))
-            done = closes < F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
-            tables.write("final", epoch, merged.where(done))
-            tables.write("open", epoch, merged.where(~done))
-        else:
-            tables.write("final", epoch, merged.where(F.lit(False)))
-            tables.write("open", epoch, merged)
+        with kept(_placed_errors(new_lines, setting, manifest, tables, epoch)) as placed:
+            timed = _timed_errors(placed, tables, epoch)
+            delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("stored_at"))
+            timed = timed.withColumn("delay_us", delay)
+            tables.write(
+                "late",
+                epoch,
+                timed.where(F.col("delay_us") > allowed_us).select(
+                    "file_id",
+                    "line_no",
+                    "host",
+                    "event_time",
+                    F.col("stored_at").alias("received_at"),
+                    F.floor(F.col("delay_us") / 1_000_000).cast("long").alias("delay_seconds"),
+                ),
+            )
+            inc = (
+                timed.where(F.col("delay_us") <= allowed_us)
+                .groupBy("host", F.window("event_time", "1 hour")["start"].alias("hour_start"))
+                .agg(F.count(F.lit(1)).alias("errors"))
+            )
+            prev_open = tables.latest("open", OPEN_SCHEMA, before=epoch)
+            merged = prev_open.unionByName(inc).groupBy("host", "hour_start").agg(F.sum("errors").cast("long").alias("errors"))
+            prev_max = tables.latest("progress", PROGRESS_SCHEMA, before=epoch).agg(F.max("max_received_at")).collect()[0][0]
+            batch_max = batch.agg(F.max("received_at")).collect()[0][0]
+            horizon = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+            if horizon is not None:
+                closes = F.timestamp_add("HOUR", F.lit(1 + allowed_delay_hours), F.col("hour_start"))
+                done = closes < F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz")
+                tables.write("final", epoch, merged.where(done))
+                tables.write("open", epoch, merged.where(~done))
+            else:
+                tables.write("final", epoch, merged.where(F.lit(False)))
+                tables.write("open", epoch, merged)
         tables.write("progress", epoch, batch.sparkSession.createDataFrame([(horizon,)], PROGRESS_SCHEMA))
 
     return handle
@@ -250,7 +268,7 @@ def error_alert_handler(setting: AnalysisSetting, manifest: Manifest, threshold:
     def handle(new_lines: DataFrame, epoch: int, tables: ResultTables, batch: DataFrame) -> None:
         if tables.has("windows", epoch):
             return
-        timed = _timed_errors(new_lines, setting, manifest, tables, epoch)
+        timed = _timed_errors(_placed_errors(new_lines, setting, manifest, tables, epoch), tables, epoch)
         inc = timed.groupBy("host", F.window("event_time", f"{minutes} minutes")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("errors")
         )

@@ -181,6 +181,42 @@ def test_hours_are_whole_in_any_session_zone_and_late_listings_count(spark, out_
     assert got == [("h9", dt.datetime(2026, 9, 1, 10), 4)]
 
 
+@pytest.mark.parametrize("handler", [jobs.hourly_error_handler])
+def test_errors_of_a_batch_meet_the_manifest_once(spark, out_dir, handler):
+    """Made-up errors in two batches; the files are counted as they are read."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            rows_read.add(len(frame))
+            yield frame
+
+    def manifest():
+        schema = "file_id long, file_host string, log_date date"
+        return spark.createDataFrame([(7, "h9", dt.date(2026, 9, 1))], schema).mapInPandas(counted, schema)
+
+    landing, work = os.path.join(out_dir, "landing"), os.path.join(out_dir, "work")
+    for n in (1, 2):
+        land(spark, landing, [(7, n, None, "10:00:00.000 [x] ERROR App.C$ - boom", dt.datetime(2026, 9, 1, 10, n))], f"p{n}")
+    jobs.run_incremental(spark, os.path.join(landing, "*"), work, handler(AnalysisSetting(), manifest))
+    assert rows_read.value == 2
+
+
+def test_hourly_errors_of_odd_files_and_lines(spark, out_dir):
+    """Made-up errors: a file listed twice, one without a day, one without a host, one not listed, and a line without text."""
+    day, line = dt.date(2026, 9, 1), "10:00:00.000 [x] ERROR App.C$ - boom"
+    files = [(1, "h1", day), (1, "h1", day), (2, "h2", None), (3, None, day)]
+    manifest = spark.createDataFrame(files, "file_id long, file_host string, log_date date")
+    rows = [(i, 1, f"line-{i}", line, dt.datetime(2026, 9, 1, 10, 1)) for i in (1, 2, 3, 4)]
+    landing, work = os.path.join(out_dir, "landing"), os.path.join(out_dir, "work")
+    land(spark, landing, [*rows, (3, 2, None, None, rows[0][4])], "a")
+    jobs.run_incremental(spark, os.path.join(landing, "*"), work, jobs.hourly_error_handler(AnalysisSetting(), lambda: manifest))
+    ten = dt.datetime(2026, 9, 1, 10)
+    assert sorted(map(tuple, jobs.hourly_error_result(spark, work).collect())) == [("h1", ten, 2), ("line-3", ten, 1)]
+    waiting = jobs.state_tables(spark, work).latest("pending", jobs.PENDING_SCHEMA)
+    assert [(r.file_id, r.host) for r in waiting.collect()] == [(4, "line-4")]
+
+
 def test_reports_are_published_at_a_fixed_path(spark, out_dir):
     landing, work, reports = (os.path.join(out_dir, name) for name in ("landing", "work", "reports"))
     for i, part in enumerate((made_up_deliveries()[:5], made_up_deliveries()[5:])):
