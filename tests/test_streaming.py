@@ -181,7 +181,7 @@ def test_hours_are_whole_in_any_session_zone_and_late_listings_count(spark, out_
     assert got == [("h9", dt.datetime(2026, 9, 1, 10), 4)]
 
 
-@pytest.mark.parametrize("handler", [jobs.hourly_error_handler])
+@pytest.mark.parametrize("handler", [jobs.hourly_error_handler, jobs.error_alert_handler])
 def test_errors_of_a_batch_meet_the_manifest_once(spark, out_dir, handler):
     """Made-up errors in two batches; the files are counted as they are read."""
     rows_read = spark.sparkContext.accumulator(0)
